@@ -349,3 +349,125 @@ def run_daily_reports(
     finally:
         feeds.unpersist()
     return written
+
+
+# --- reference SQL ------------------------------------------------------------------------
+# DuckDB statements of each report's rows (order aside), over the feed definitions of
+# meterlens.plans.feeds.FEED_CTES_SQL; tests compare the report queries with them. Each
+# report is a pair (helper definitions, select) so the batch can combine them.
+from meterlens.plans.feeds import FEED_CTES_SQL  # noqa: E402
+
+
+def _rejects_sql(cte: str, feed: str, snap: bool, where: str = "TRUE") -> str:
+    s = "snapshot, " if snap else ""
+    return (
+        f"SELECT {s}'rejects' AS section, '{feed}' AS item, CAST(NULL AS BIGINT) AS total, "
+        f"CAST(NULL AS DOUBLE) AS mean, source_file, line_no, line FROM {cte} "
+        f"WHERE reason IS NOT NULL AND {where}"
+    )
+
+
+_REPORT_SQL_PARTS: dict[str, tuple[str, str, bool]] = {
+    "phase_report": (
+        "",
+        "SELECT snapshot, 'detail', phase, count(*), CAST(NULL AS DOUBLE), NULL, NULL, NULL "
+        "FROM registry_v GROUP BY snapshot, phase UNION ALL "
+        + _rejects_sql("registry_c", "registry", True),
+        True,
+    ),
+    "impact_report": (
+        "",
+        "SELECT snapshot, 'summary', 'mean_impact', CAST(NULL AS BIGINT), "
+        "avg(CASE WHEN reason IS NULL THEN impact END), NULL, NULL, NULL "
+        "FROM routes_c WHERE snapshot IS NOT NULL GROUP BY snapshot UNION ALL "
+        "SELECT snapshot, 'detail', meter_id, CAST(sum(impact) AS BIGINT), NULL, NULL, NULL, NULL "
+        "FROM routes_v GROUP BY snapshot, meter_id UNION ALL "
+        + _rejects_sql("routes_c", "routes", True, "snapshot IS NOT NULL"),
+        True,
+    ),
+    "vulnerability_report": (
+        "",
+        "SELECT snapshot, 'summary', 'mean_vulnerability', CAST(NULL AS BIGINT), "
+        "avg(CASE WHEN reason IS NULL THEN vulnerability END), NULL, NULL, NULL "
+        "FROM routes_c WHERE snapshot IS NOT NULL GROUP BY snapshot UNION ALL "
+        "SELECT snapshot, 'detail', CAST(vulnerability AS VARCHAR), count(*), NULL, NULL, NULL, "
+        "NULL FROM routes_v GROUP BY snapshot, vulnerability UNION ALL "
+        + _rejects_sql("routes_c", "routes", True, "snapshot IS NOT NULL"),
+        True,
+    ),
+    "legacy_band_report": (
+        "",
+        "SELECT 'detail', CAST(band AS VARCHAR), count(*), CAST(NULL AS DOUBLE), NULL, NULL, "
+        "NULL FROM legacy_v GROUP BY band UNION ALL " + _rejects_sql("legacy_c", "legacy", False),
+        False,
+    ),
+    "current_band_report": (
+        "",
+        "SELECT snapshot, 'detail', CAST(band AS VARCHAR), count(*), CAST(NULL AS DOUBLE), "
+        "NULL, NULL, NULL FROM current_v GROUP BY snapshot, band UNION ALL "
+        + _rejects_sql("current_c", "current", True),
+        True,
+    ),
+    "legacy_score_impact_report": (
+        "lsi_tot AS (SELECT meter_id, sum(impact) AS ti FROM routes_c "
+        "            WHERE reason IS NULL AND snapshot IS NULL GROUP BY meter_id)",
+        "SELECT 'summary', 'mean_score_impact', CAST(NULL AS BIGINT), "
+        "CAST(sum(CAST(l.score AS HUGEINT) * t.ti) AS DOUBLE) / nullif(count(*), 0), "
+        "NULL, NULL, NULL FROM legacy_v l JOIN lsi_tot t USING (meter_id) UNION ALL "
+        + _rejects_sql("routes_c", "routes", False, "snapshot IS NULL")
+        + " UNION ALL "
+        + _rejects_sql("legacy_c", "legacy", False),
+        False,
+    ),
+    "current_score_impact_report": (
+        "csi_tot AS (SELECT snapshot, meter_id, sum(impact) AS ti FROM routes_v GROUP BY ALL), "
+        "csi_snaps AS (SELECT snapshot FROM routes_c WHERE snapshot IS NOT NULL "
+        "              UNION SELECT snapshot FROM current_c), "
+        "csi_prod AS (SELECT c.snapshot, CAST(c.score AS HUGEINT) * t.ti AS p FROM current_v c "
+        "             JOIN csi_tot t ON c.snapshot = t.snapshot AND c.meter_id = t.meter_id)",
+        "SELECT s.snapshot, 'summary', 'mean_score_impact', CAST(NULL AS BIGINT), "
+        "CAST(sum(p) AS DOUBLE) / nullif(count(p), 0), NULL, NULL, NULL "
+        "FROM csi_snaps s LEFT JOIN csi_prod USING (snapshot) GROUP BY s.snapshot UNION ALL "
+        + _rejects_sql("routes_c", "routes", True, "snapshot IS NOT NULL")
+        + " UNION ALL "
+        + _rejects_sql("current_c", "current", True),
+        True,
+    ),
+    "vulnerability_impact_report": (
+        "vi_m AS (SELECT snapshot, meter_id, CAST(sum(vulnerability) AS HUGEINT) * sum(impact) AS p "
+        "         FROM routes_v GROUP BY ALL), "
+        "vi_snaps AS (SELECT DISTINCT snapshot FROM routes_c WHERE snapshot IS NOT NULL)",
+        "SELECT s.snapshot, 'summary', 'mean_vulnerability_impact', CAST(NULL AS BIGINT), "
+        "CAST(sum(p) AS DOUBLE) / nullif(count(p), 0), NULL, NULL, NULL "
+        "FROM vi_snaps s LEFT JOIN vi_m USING (snapshot) GROUP BY s.snapshot UNION ALL "
+        + _rejects_sql("routes_c", "routes", True, "snapshot IS NOT NULL"),
+        True,
+    ),
+}
+
+
+def _report_sql(job: str) -> str:
+    defs, select, _ = _REPORT_SQL_PARTS[job]
+    return "WITH " + FEED_CTES_SQL + (", " + defs if defs else "") + " " + select
+
+
+PHASE_REPORT_SQL = _report_sql("phase_report")
+IMPACT_REPORT_SQL = _report_sql("impact_report")
+VULNERABILITY_REPORT_SQL = _report_sql("vulnerability_report")
+LEGACY_BAND_REPORT_SQL = _report_sql("legacy_band_report")
+CURRENT_BAND_REPORT_SQL = _report_sql("current_band_report")
+LEGACY_SCORE_IMPACT_REPORT_SQL = _report_sql("legacy_score_impact_report")
+CURRENT_SCORE_IMPACT_REPORT_SQL = _report_sql("current_score_impact_report")
+VULNERABILITY_IMPACT_REPORT_SQL = _report_sql("vulnerability_impact_report")
+
+
+def _daily_report_batch_sql() -> str:
+    defs = [d for d, _, _ in _REPORT_SQL_PARTS.values() if d]
+    selects = []
+    for job, (_, select, snap) in _REPORT_SQL_PARTS.items():
+        lead = "" if snap else "CAST(NULL AS VARCHAR), "
+        selects.append(f"SELECT '{job}', {lead}* FROM ({select})")
+    return "WITH " + FEED_CTES_SQL + ", " + ", ".join(defs) + " " + " UNION ALL ".join(selects)
+
+
+DAILY_REPORT_BATCH_SQL = _daily_report_batch_sql()
