@@ -90,16 +90,22 @@ def vulnerability_impact_products(totals: DataFrame) -> DataFrame:
 
 
 def value_ranks(
-    df: DataFrame, part: Sequence[str], value: str, descending: bool = True
+    df: DataFrame,
+    part: Sequence[str],
+    value: str,
+    descending: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """Distribution of ``value`` within each ``part`` group, one row per distinct value:
     n (rows with the value), before (rows strictly ahead of it in the order), group_n.
 
     With ``descending``, 'ahead' means larger, so rank = 1 + before. The window runs over
-    distinct values only, never over the rows themselves.
+    distinct values only, never over the rows themselves. ``weight`` names a column of row
+    counts when ``df`` is already aggregated.
     """
     p = _keys(part)
-    hist = df.groupBy(*p, value).agg(F.count(F.lit(1)).alias("n"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    hist = df.groupBy(*p, value).agg(n.cast("bigint").alias("n"))
     order = F.col(value).desc() if descending else F.col(value).asc()
     w = Window.partitionBy(*p).orderBy(order)
     return hist.select(
@@ -126,13 +132,17 @@ def rank_by_value(
 
 
 def exact_quantiles(
-    df: DataFrame, part: Sequence[str], value: str, qs: dict[str, float]
+    df: DataFrame,
+    part: Sequence[str],
+    value: str,
+    qs: dict[str, float],
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of an integer column per group: the q-quantile is the smallest value v
     with at least ceil(q * n) rows <= v. Computed from the per-value histogram, so a group
     of any size costs one row per distinct value."""
     p = _keys(part)
-    ranks = value_ranks(df, p, value, descending=False).withColumn(
+    ranks = value_ranks(df, p, value, descending=False, weight=weight).withColumn(
         "upto", F.col("before") + F.col("n")
     )
     aggs = [F.first("group_n").alias("n_rows")]
