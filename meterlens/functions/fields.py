@@ -46,10 +46,12 @@ def _col(c: Column | str) -> Column:
 def split_fields(line: Column | str, sep: str) -> Column:
     """Splits on a literal one-character separator and keeps empty fields.
 
-    ``split`` takes a regular expression, so the separator is wrapped in a character class
-    (a bare ``(`` would not compile).
+    ``split`` takes a regular expression, so a metacharacter is escaped (a bare ``(`` would
+    not compile). A plain character or a backslash-escaped one also takes the JVM's fast
+    path that splits without running the regex engine.
     """
-    return F.split(_col(line), "[" + sep + "]", -1)
+    pattern = "\\" + sep if sep in ".$|()[]{}^?*+\\" else sep
+    return F.split(_col(line), pattern, -1)
 
 
 def registry_reason(fields: Column | str) -> Column:

@@ -31,8 +31,14 @@ def read_landing(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def drop_reload_copies(lines: DataFrame) -> DataFrame:
-    """One row per ``(source_file, line_no)``: removes rows a file reload repeated."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per ``(source_file, line_no)``: removes rows a file reload repeated.
+
+    Rows sharing the key are exact copies, so a distinct over the projected columns is the
+    same as keeping one row per key. Grouping on every column keeps the aggregation a pure
+    hash aggregation with map-side combining (keeping the first value of string columns
+    would force a sort-based one).
+    """
+    return lines.distinct()
 
 
 def select_feed(
@@ -47,12 +53,8 @@ def select_feed(
     Copies from reloads are removed.
     """
     cols = ["source_file", "line_no", "line"] + (["file_time"] if with_file_time else [])
-    selected = (
-        lines.select(*cols)
-        .filter(L.selection("source_file", feed, layouts))
-        .withColumn("snapshot", L.snapshot_of("source_file"))
-    )
-    return drop_reload_copies(selected)
+    selected = lines.select(*cols).filter(L.selection("source_file", feed, layouts))
+    return drop_reload_copies(selected).withColumn("snapshot", L.snapshot_of("source_file"))
 
 
 def feed_lines(
