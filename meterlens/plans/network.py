@@ -431,3 +431,85 @@ LEGACY_SCORE_IMPACT_JOIN_SQL = with_feeds(
     "SELECT l.source_file, l.line_no, l.meter_id, l.score, t.ti, CAST(l.score AS BIGINT) * t.ti "
     "FROM legacy_v l JOIN t USING (meter_id)"
 )
+
+
+# --- relay-network graph ------------------------------------------------------------------
+from meterlens.operators import graph as G  # noqa: E402
+
+
+def _route_edges(routes: DataFrame) -> DataFrame:
+    """Consecutive fields of each valid route line as (snapshot, src, dst), src nearer the
+    meter and dst nearer the concentrator."""
+    idx = F.sequence(F.lit(1), F.size("nodes") - 1)
+    pairs = F.transform(idx, lambda i: F.struct(F.get("nodes", i - 1).alias("src"), F.get("nodes", i).alias("dst")))
+    return routes.select("snapshot", F.explode(pairs).alias("e")).select(
+        "snapshot", "e.src", "e.dst"
+    )
+
+
+def repeater_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: connected parts of the relay network formed by all valid routes (ids
+    joined when adjacent on a line); each node with its component's smallest id and the
+    component's size."""
+    routes = snapshot_routes(spark, root)
+    edges = _route_edges(routes)
+    # A one-id line has no edge; such a node is its own component unless linked elsewhere.
+    singles = routes.select("snapshot", F.col("meter_id").alias("src"), F.col("meter_id").alias("dst"))
+    labels = G.connected_components(edges.unionByName(singles), ["snapshot"])
+    sizes = labels.groupBy("snapshot", "component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, ["snapshot", "component"]).select(
+        "snapshot", "node_id", "component", "component_size"
+    )
+
+
+def shortest_relay_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: each node's fewest relay hops to an exit (the last id of some valid
+    line) over all routes combined; exits are at distance 0."""
+    routes = snapshot_routes(spark, root)
+    n = F.size("nodes")
+    positions = routes.select("snapshot", F.posexplode("nodes").alias("pos", "node_id"), n.alias("_n"))
+    bounds = positions.select(
+        "snapshot", "node_id", (F.col("_n") - 1 - F.col("pos")).alias("distance")
+    )
+    return G.hops_to_exit(_route_edges(routes), bounds, ["snapshot"]).select(
+        "snapshot", "node_id", "distance"
+    )
+
+
+def repeater_centrality(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: an importance score for every id that relays for others, the traffic
+    that would be cut off if it failed: valid current readings of the meters whose routes
+    pass through it, with the dependent meters and lines, its share of the snapshot's
+    readings, and its rank (1 = most traffic).
+
+    Readings are counted per meter first, so a busy meter adds one row to the join."""
+    routes = snapshot_routes(spark, root)
+    links = relay_links(routes)
+    per_meter = (
+        valid_feed(spark, root, "current")
+        .groupBy("snapshot", "meter_id")
+        .agg(F.count(F.lit(1)).alias("_r"))
+    )
+    dependents = links.select("snapshot", "repeater_id", "meter_id").distinct()
+    traffic = dependents.join(per_meter, ["snapshot", "meter_id"], "left").groupBy(
+        "snapshot", "repeater_id"
+    ).agg(
+        F.count(F.lit(1)).alias("dependent_meters"),
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("dependent_readings"),
+    )
+    lines = links.groupBy("snapshot", "repeater_id").agg(F.count(F.lit(1)).alias("dependent_lines"))
+    totals = per_meter.groupBy("snapshot").agg(F.sum("_r").alias("_all"))
+    scored = traffic.join(lines, ["snapshot", "repeater_id"]).join(totals, "snapshot", "left")
+    ranked = M.rank_by_value(scored, ["snapshot"], "dependent_readings")
+    return ranked.select(
+        "snapshot",
+        "repeater_id",
+        "dependent_meters",
+        "dependent_lines",
+        "dependent_readings",
+        F.when(F.col("_all") > 0, F.col("dependent_readings") / F.col("_all")).alias(
+            "traffic_share"
+        ),
+        F.col("rank").cast("int").alias("rank"),
+    )
+
