@@ -1,0 +1,82 @@
+"""Bounded-memory summaries that Spark distributes and merges.
+
+Heavy hitters use the mergeable Misra-Gries summary (Agarwal et al., "Mergeable
+Summaries", 2012): with ``k`` counters, every item occurring more than n / (k + 1) times in
+a group of n rows survives, whatever the order or partitioning of the rows. Each task
+summarises its partition with at most ``k`` counters per group, the summaries are merged
+per group, and the few surviving candidates are counted exactly in a second pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keeps at most k counters: subtracts the (k+1)-th largest count from all of them and
+    drops those that fall to zero or below."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def misra_gries_candidates(
+    df: DataFrame, group: Sequence[str], item: str, k: int
+) -> DataFrame:
+    """Candidate heavy items per group: ``(group..., item)`` rows, at most ``k`` per group,
+    including every item that holds more than 1 / (k + 1) of its group's rows."""
+    g = list(group)
+    cols = g + [item]
+    schema = ", ".join(f"{c} string" for c in cols) + ", weight long"
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary: dict[tuple, pd.Series] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for key, sub in pdf.groupby(g, sort=False, dropna=False):
+                key = key if isinstance(key, tuple) else (key,)
+                counts = sub[item].value_counts(dropna=False)
+                if key in summary:
+                    counts = summary[key].add(counts, fill_value=0)
+                summary[key] = _reduce(counts, k)
+        for key, counts in summary.items():
+            out = pd.DataFrame({item: counts.index, "weight": counts.values.astype("int64")})
+            for c, v in zip(g, key):
+                out.insert(0, c, v)
+            yield out[cols + ["weight"]]
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        counts = _reduce(pdf.groupby(item, dropna=False)["weight"].sum(), k)
+        out = pd.DataFrame({item: counts.index, "weight": counts.values.astype("int64")})
+        for c in g:
+            out.insert(0, c, pdf[c].iloc[0])
+        return out[cols + ["weight"]]
+
+    partial = df.select(*[F.col(c).cast("string") for c in cols]).mapInPandas(summarise, schema)
+    return partial.groupBy(*g).applyInPandas(merge, schema).select(*cols)
+
+
+def heavy_hitters(
+    df: DataFrame, group: Sequence[str], item: str, min_share: float, k: int | None = None
+) -> DataFrame:
+    """Items holding at least ``min_share`` of their group's rows, with exact counts:
+    ``(group..., item, count)``. Candidates come from Misra-Gries summaries with
+    ``k = ceil(2 / min_share)`` counters, so the candidate table is bounded and safe to
+    broadcast into the counting pass."""
+    g = list(group)
+    k = k or int(2 / min_share) + 1
+    candidates = F.broadcast(misra_gries_candidates(df, g, item, k))
+    totals = df.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+    counted = (
+        df.join(candidates, g + [item], "left_semi")
+        .groupBy(*g, item)
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    return counted.join(totals, g).filter(F.col("count") >= F.lit(min_share) * F.col("_n")).drop("_n")

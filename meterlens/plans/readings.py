@@ -364,3 +364,13 @@ READING_UPSERT_SQL = with_feeds(
     "arg_max(source_file, (file_time, source_file, line_no)), "
     "arg_max(line_no, (file_time, source_file, line_no)), count(*) FROM current_v GROUP BY ALL"
 )
+
+
+def approx_chatty_meters(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
+    """Per snapshot: meter ids sending at least ``min_share`` of the snapshot's valid
+    readings, found with bounded-memory Misra-Gries summaries and then counted exactly."""
+    from meterlens.operators.sketches import heavy_hitters
+
+    readings = _readings(spark, root).select("snapshot", "meter_id")
+    hits = heavy_hitters(readings, ["snapshot"], "meter_id", min_share)
+    return hits.select("snapshot", "meter_id", F.col("count").alias("est_readings"))
