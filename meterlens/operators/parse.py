@@ -15,14 +15,9 @@ from pyspark.sql import functions as F
 
 from meterlens.functions import fields as X
 
-_BASE = ["snapshot", "source_file", "line_no", "line"]
-
-
 def _base(lines: DataFrame) -> list:
-    cols = [c for c in _BASE if c in lines.columns]
-    if "file_time" in lines.columns:
-        cols.append("file_time")
-    return cols
+    """Input columns carried through: the line key, snapshot, line and any others."""
+    return list(lines.columns)
 
 
 def classify_registry(lines: DataFrame) -> DataFrame:

@@ -366,3 +366,48 @@ LEGACY_READING_PARSE_SQL = with_feeds(
 FEED_REJECT_LOG_SQL = with_feeds(
     "x AS (SELECT 1) SELECT feed, reason, source_file, line_no, line FROM all_rejects"
 )
+
+_OUTCOMES = (
+    "oc AS (SELECT 'registry' AS feed, source_file, line_no, reason, snapshot FROM registry_c "
+    "UNION ALL SELECT 'routes', source_file, line_no, reason, snapshot FROM routes_c "
+    "UNION ALL SELECT 'current', source_file, line_no, reason, snapshot FROM current_c "
+    "UNION ALL SELECT 'legacy', source_file, line_no, reason, snapshot FROM legacy_c), "
+    "rw AS (SELECT source_file, count(*) AS n FROM ("
+    "  SELECT source_file FROM registry_lines UNION ALL SELECT source_file FROM route_lines "
+    "  UNION ALL SELECT source_file FROM reading_lines UNION ALL SELECT source_file FROM legacy_lines) "
+    "  GROUP BY source_file), "
+    "rec AS (SELECT feed, source_file, count(*) AS lines, "
+    "  count(*) FILTER (WHERE reason IS NULL) AS valid, "
+    "  count(*) FILTER (WHERE reason = 'bad_shape') AS bad_shape, "
+    "  count(*) FILTER (WHERE reason = 'bad_number') AS bad_number FROM oc GROUP BY ALL) "
+)
+FEED_LINE_RECONCILIATION_SQL = with_feeds(
+    _OUTCOMES + "SELECT feed, source_file, lines, rw.n - lines, valid, bad_shape, bad_number "
+    "FROM rec JOIN rw USING (source_file)"
+)
+REJECT_RATE_BY_FILE_SQL = with_feeds(
+    _OUTCOMES + "SELECT feed, source_file, lines, bad_shape + bad_number, "
+    "(bad_shape + bad_number) / lines FROM rec WHERE (bad_shape + bad_number) / lines > 0.05"
+)
+REJECT_REASON_SUMMARY_SQL = with_feeds(
+    "x AS (SELECT 1) SELECT feed, snapshot, reason, count(*), count(DISTINCT source_file), "
+    "arg_min(line, (source_file, line_no)) FROM all_rejects GROUP BY ALL"
+)
+_FILE_FEEDS = [
+    ("registry_lines", "CASE WHEN regexp_matches(source_file, '^[0-9]{8}/[^/]+/[^/]+/[^/]+/[^/]+/ADD[^/]{5}\\.CFG$') THEN 'registry' END"),
+    ("route_lines", "CASE WHEN regexp_matches(source_file, '^[0-9]{8}/[^/]+/[^/]+/[^/]+/[^/]+/ROU[^/]{5}\\.CFG$') "
+                    "OR regexp_matches(source_file, '^ROU/[^/]*\\.CFG$') THEN 'routes' END"),
+    ("reading_lines", "CASE WHEN regexp_matches(source_file, '^[0-9]{8}/[^/]+/[^/]+/[^/]+/[^/]+/COM[^/]{5}\\.NEW$') THEN 'current' END"),
+    ("legacy_lines", "CASE WHEN regexp_matches(source_file, '^COM/[^/]*\\.TXT$') THEN 'legacy' END"),
+]
+SNAPSHOT_FILE_SELECTION_SQL = " UNION ALL ".join(
+    f"SELECT '{t}', source_file, f, CASE WHEN f IS NOT NULL AND regexp_matches(source_file, "
+    f"'^[0-9]{{8}}/') THEN left(source_file, 8) END, n FROM (SELECT source_file, {expr} AS f, "
+    f"count(DISTINCT line_no) AS n FROM {t} GROUP BY source_file)"
+    for t, expr in _FILE_FEEDS
+)
+RELOAD_DUPLICATE_REMOVAL_SQL = " UNION ALL ".join(
+    f"SELECT '{t}', source_file, line_no, any_value(line), any_value(file_time) FROM {t} "
+    "GROUP BY source_file, line_no"
+    for t, _ in _FILE_FEEDS
+)
