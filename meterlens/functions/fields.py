@@ -28,10 +28,6 @@ ID_WIDTH = 13
 
 # A route is one or more 13-character ids separated by ';' (no other characters).
 ROUTE_PATTERN = r"^[^;]{13}(;[^;]{13})*\z"
-# Current-format score: three characters holding an integer with optional spaces and sign.
-CURRENT_SCORE_PATTERN = r"^ *[+-]?[0-9]+ *\z"
-# Legacy value: a plain decimal with optional spaces and sign and at most one '.'.
-LEGACY_VALUE_PATTERN = r"^ *[+-]?[0-9]*\.?[0-9]* *\z"
 # Current-format reading time, yyyyMMddHHmm.
 READ_TIME_PATTERN = r"^[0-9]{12}\z"
 
@@ -54,11 +50,34 @@ def split_fields(line: Column | str, sep: str) -> Column:
     return F.split(_col(line), pattern, -1)
 
 
-def registry_reason(fields: Column | str) -> Column:
-    """NULL for a valid registry record (5 or 7 fields), else ``bad_shape``."""
-    f = _col(fields)
-    ok = F.coalesce(F.size(f).isin(5, 7), F.lit(False))
-    return F.when(f.isNull() | ~ok, F.lit(BAD_SHAPE))
+def field(line: Column | str, n: int, sep: str = ";") -> Column:
+    """The n-th (1-based) field of a line, without splitting the whole line."""
+    c = _col(line)
+    return F.substring_index(F.substring_index(c, sep, n), sep, -1)
+
+
+def count_fields(line: Column | str, sep: str = ";") -> Column:
+    """Number of fields (separators + 1); NULL for a NULL line."""
+    c = _col(line)
+    return (F.length(c) - F.length(F.replace(c, F.lit(sep), F.lit(""))) + 1).cast("int")
+
+
+# Registry: 5 or 7 fields, that is 4 or 6 separators.
+REGISTRY_PATTERN = r"^[^;]*(;[^;]*){4}((;[^;]*){2})?\z"
+# Current reading: 4 fields, a 13-character id and a 3-character last field ...
+CURRENT_SHAPE_PATTERN = r"^[^;]{13};[^;]*;[^;]*;[^;]{3}\z"
+# ... whose last field is an integer with optional spaces and sign.
+CURRENT_NUMBER_PATTERN = r";[ ]*[+-]?[0-9]+[ ]*\z"
+# Legacy reading: exactly one '(' followed by 7 or 8 characters ...
+LEGACY_SHAPE_PATTERN = r"^[^(]*[(][^(]{7,8}\z"
+# ... of which all but the last two form a plain decimal.
+LEGACY_NUMBER_PATTERN = r"[(] *[+-]?[0-9]*[.]?[0-9]* *[^(]{2}\z"
+
+
+def registry_reason(line: Column | str) -> Column:
+    """NULL for a valid registry record (5 or 7 ';'-fields), else ``bad_shape``."""
+    ok = F.coalesce(_col(line).rlike(REGISTRY_PATTERN), F.lit(False))
+    return F.when(~ok, F.lit(BAD_SHAPE))
 
 
 def route_reason(line: Column | str) -> Column:
@@ -74,72 +93,65 @@ def route_width_fields(line: Column | str) -> Column:
     return ((F.length(_col(line)) + 1) / (ID_WIDTH + 1)).cast("int")
 
 
-def current_score(fields: Column | str) -> Column:
-    """The fourth field as an integer; NULL when it is not one."""
-    return F.get(_col(fields), 3).try_cast("int")
+def current_score(line: Column | str) -> Column:
+    """The last field as an integer; NULL when it is not one."""
+    return F.substring_index(_col(line), ";", -1).try_cast("int")
 
 
-def current_reason(fields: Column | str) -> Column:
+def current_reason(line: Column | str) -> Column:
     """NULL for a valid current-format reading.
 
     Shape: 4 fields, a 13-character id and a 3-character score. Number: the score is an
     integer with optional spaces and sign, so ' 86' and '-05' pass while '9.5' and 'N/A'
-    are ``bad_number``.
+    are ``bad_number``. Each check is one pass of an anchored pattern over the line.
     """
-    f = _col(fields)
-    shape_ok = F.coalesce(
-        (F.size(f) == 4)
-        & (F.length(F.get(f, 0)) == ID_WIDTH)
-        & (F.length(F.get(f, 3)) == 3),
-        F.lit(False),
-    )
-    number_ok = F.coalesce(
-        F.get(f, 3).rlike(CURRENT_SCORE_PATTERN) & current_score(f).isNotNull(),
-        F.lit(False),
-    )
-    return F.when(f.isNull() | ~shape_ok, F.lit(BAD_SHAPE)).when(~number_ok, F.lit(BAD_NUMBER))
+    c = _col(line)
+    shape_ok = F.coalesce(c.rlike(CURRENT_SHAPE_PATTERN), F.lit(False))
+    number_ok = F.coalesce(c.rlike(CURRENT_NUMBER_PATTERN), F.lit(False)) & current_score(
+        c
+    ).isNotNull()
+    return F.when(~shape_ok, F.lit(BAD_SHAPE)).when(~number_ok, F.lit(BAD_NUMBER))
 
 
-def current_read_at(fields: Column | str) -> Column:
+def current_read_at(line: Column | str) -> Column:
     """The second field read as a UTC yyyyMMddHHmm time; NULL unless it is 12 digits that
     form a real time. The explicit 'Z' makes the result independent of the session zone."""
-    t = F.get(_col(fields), 1)
+    t = field(line, 2)
     return F.when(
         t.rlike(READ_TIME_PATTERN),
         F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyyMMddHHmmX")),
     )
 
 
-def legacy_number_text(parts: Column | str) -> Column:
-    """The second part of a legacy line without its last two characters (the '%)')."""
-    p2 = F.get(_col(parts), 1)
-    return F.substring(p2, F.lit(1), F.length(p2) - 2)
+def legacy_number_text(line: Column | str) -> Column:
+    """The text after the '(' of a legacy line without its last two characters (the '%)')."""
+    tail = F.substring_index(_col(line), "(", -1)
+    return F.substring(tail, F.lit(1), F.length(tail) - 2)
 
 
-def legacy_value(parts: Column | str) -> Column:
+def legacy_value(line: Column | str) -> Column:
     """The legacy reading as a double; NULL when the text is not a plain decimal."""
-    text = legacy_number_text(parts)
-    return F.when(text.rlike(LEGACY_VALUE_PATTERN), text.try_cast("double"))
+    return F.when(
+        _col(line).rlike(LEGACY_NUMBER_PATTERN), legacy_number_text(line).try_cast("double")
+    )
 
 
-def legacy_reason(parts: Column | str) -> Column:
+def legacy_reason(line: Column | str) -> Column:
     """NULL for a valid legacy reading.
 
     Shape: splitting on '(' gives 2 parts and the second has 7 or 8 characters. Number:
     the second part minus its last two characters is a plain decimal, so '95,70' and
     '1.0e2' are ``bad_number``.
     """
-    p = _col(parts)
-    shape_ok = F.coalesce(
-        (F.size(p) == 2) & F.length(F.get(p, 1)).isin(7, 8), F.lit(False)
-    )
-    number_ok = F.coalesce(legacy_value(p).isNotNull(), F.lit(False))
-    return F.when(p.isNull() | ~shape_ok, F.lit(BAD_SHAPE)).when(~number_ok, F.lit(BAD_NUMBER))
+    c = _col(line)
+    shape_ok = F.coalesce(c.rlike(LEGACY_SHAPE_PATTERN), F.lit(False))
+    number_ok = F.coalesce(legacy_value(c).isNotNull(), F.lit(False))
+    return F.when(~shape_ok, F.lit(BAD_SHAPE)).when(~number_ok, F.lit(BAD_NUMBER))
 
 
-def legacy_meter_id(parts: Column | str) -> Column:
+def legacy_meter_id(line: Column | str) -> Column:
     """First 13 characters of the text before the '(' (fewer when it is shorter)."""
-    return F.substring(F.get(_col(parts), 0), 1, ID_WIDTH)
+    return F.substring(F.substring_index(_col(line), "(", 1), 1, ID_WIDTH)
 
 
 def truncated_score(value: Column | str) -> Column:

@@ -23,17 +23,16 @@ def _base(lines: DataFrame) -> list:
 def classify_registry(lines: DataFrame) -> DataFrame:
     """Registry lines: 5 or 7 ';'-fields. Adds fields, n_fields, meter_id (field 1),
     phase (field 4), model (2), installed (3), concentrator (5) and reason."""
-    f = X.split_fields("line", ";")
-    staged = lines.select(*_base(lines), f.alias("fields"))
-    return staged.select(
-        "*",
-        X.registry_reason("fields").alias("reason"),
-        F.get("fields", 0).alias("meter_id"),
-        F.get("fields", 3).alias("phase"),
-        F.size("fields").alias("n_fields"),
-        F.get("fields", 1).alias("model"),
-        F.get("fields", 2).alias("installed"),
-        F.get("fields", 4).alias("concentrator"),
+    return lines.select(
+        *_base(lines),
+        X.split_fields("line", ";").alias("fields"),
+        X.registry_reason("line").alias("reason"),
+        X.field("line", 1).alias("meter_id"),
+        X.field("line", 4).alias("phase"),
+        X.count_fields("line").alias("n_fields"),
+        X.field("line", 2).alias("model"),
+        X.field("line", 3).alias("installed"),
+        X.field("line", 5).alias("concentrator"),
     )
 
 
@@ -59,16 +58,14 @@ def classify_current(lines: DataFrame) -> DataFrame:
     """Current-format reading lines: id;yyyyMMddHHmm;channel;score. Adds meter_id,
     read_time (as written), read_at (UTC, NULL unless a real time), channel, score, band
     and reason."""
-    f = X.split_fields("line", ";")
-    staged = lines.select(*_base(lines), f.alias("_f"))
-    score = X.current_score("_f")
-    return staged.select(
+    score = X.current_score("line")
+    return lines.select(
         *_base(lines),
-        X.current_reason("_f").alias("reason"),
-        F.get("_f", 0).alias("meter_id"),
-        F.get("_f", 1).alias("read_time"),
-        X.current_read_at("_f").alias("read_at"),
-        F.get("_f", 2).alias("channel"),
+        X.current_reason("line").alias("reason"),
+        X.field("line", 1).alias("meter_id"),
+        X.field("line", 2).alias("read_time"),
+        X.current_read_at("line").alias("read_at"),
+        X.field("line", 3).alias("channel"),
         score.alias("score"),
         X.band(score).alias("band"),
     )
@@ -77,13 +74,11 @@ def classify_current(lines: DataFrame) -> DataFrame:
 def classify_legacy(lines: DataFrame) -> DataFrame:
     """Legacy reading lines: '<id> <status> (<value>%)'. Adds meter_id (first 13
     characters), value, score (value truncated toward zero), band and reason."""
-    parts = X.split_fields("line", "(")
-    staged = lines.select(*_base(lines), parts.alias("_p"))
-    value = X.legacy_value("_p")
-    return staged.select(
+    value = X.legacy_value("line")
+    return lines.select(
         *_base(lines),
-        X.legacy_reason("_p").alias("reason"),
-        X.legacy_meter_id("_p").alias("meter_id"),
+        X.legacy_reason("line").alias("reason"),
+        X.legacy_meter_id("line").alias("meter_id"),
         value.alias("value"),
         X.truncated_score(value).alias("score"),
         X.band(X.truncated_score(value)).alias("band"),

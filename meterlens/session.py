@@ -19,6 +19,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # HotSpot never compiles methods above 8000 bytes of bytecode; larger generated code
+    # would run interpreted, so split it into smaller pieces instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Line-key deduplication is a keys-only aggregation over long strings, which the
+    # first-level fast hash map handles poorly; the regular hash map is faster for it.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 

@@ -34,11 +34,14 @@ def drop_reload_copies(lines: DataFrame) -> DataFrame:
     """One row per ``(source_file, line_no)``: removes rows a file reload repeated.
 
     Rows sharing the key are exact copies, so a distinct over the projected columns is the
-    same as keeping one row per key. Grouping on every column keeps the aggregation a pure
-    hash aggregation with map-side combining (keeping the first value of string columns
-    would force a sort-based one).
+    same as keeping one row per key, and it stays a hash aggregation (keeping the first
+    value of string columns would force a sort-based one). Rows are hash-partitioned on the
+    line key first: copies meet in one task, the distinct needs no further shuffle, and no
+    map-side pass is spent on keys that are nearly all unique. Everything downstream of the
+    shuffle runs in as many tasks as there are shuffle partitions, however few splits the
+    input has.
     """
-    return lines.distinct()
+    return lines.repartition(*LINE_KEY).distinct()
 
 
 def select_feed(

@@ -66,10 +66,9 @@ def test_route_reason(spark, line, reason):
     ],
 )
 def test_current_reason_and_score(spark, line, reason, score):
-    f = X.split_fields("line", ";")
-    assert one(spark, X.current_reason(f), line) == reason
+    assert one(spark, X.current_reason("line"), line) == reason
     if reason is None:
-        assert one(spark, X.current_score(f), line) == score
+        assert one(spark, X.current_score("line"), line) == score
 
 
 @pytest.mark.parametrize(
@@ -89,12 +88,11 @@ def test_current_reason_and_score(spark, line, reason, score):
     ],
 )
 def test_legacy_rules(spark, line, reason, value, score, band):
-    p = X.split_fields("line", "(")
-    assert one(spark, X.legacy_reason(p), line) == reason
+    assert one(spark, X.legacy_reason("line"), line) == reason
     if reason is None:
-        assert one(spark, X.legacy_value(p), line) == pytest.approx(value)
-        assert one(spark, X.truncated_score(X.legacy_value(p)), line) == score
-        assert one(spark, X.band(X.truncated_score(X.legacy_value(p))), line) == band
+        assert one(spark, X.legacy_value("line"), line) == pytest.approx(value)
+        assert one(spark, X.truncated_score(X.legacy_value("line")), line) == score
+        assert one(spark, X.band(X.truncated_score(X.legacy_value("line"))), line) == band
 
 
 @pytest.mark.parametrize(
@@ -104,11 +102,11 @@ def test_legacy_rules(spark, line, reason, value, score, band):
 )
 def test_read_time_is_strict_and_utc(spark, text, valid):
     df = spark.createDataFrame([(f"MTR0000000001;{text};RF;090",)], "line STRING")
-    got = df.select(X.current_read_at(X.split_fields("line", ";")).alias("t")).first().t
+    got = df.select(X.current_read_at("line").alias("t")).first().t
     assert (got is not None) == valid
     if valid:
         micros = df.select(
-            F.unix_micros(X.current_read_at(X.split_fields("line", ";"))).alias("m")
+            F.unix_micros(X.current_read_at("line")).alias("m")
         ).first().m
         assert micros == 1762358880 * 1_000_000
 
@@ -116,3 +114,21 @@ def test_read_time_is_strict_and_utc(spark, text, valid):
 def test_band_has_floor_and_no_ceiling(spark):
     df = spark.createDataFrame([(-5,), (85,), (86,), (999,), (None,)], "score INT")
     assert [r.b for r in df.select(X.band("score").alias("b")).collect()] == [85, 85, 86, 999, None]
+
+
+@pytest.mark.parametrize(
+    "line,reason,n",
+    [
+        ("MTR0000000001;a;b;R;e", None, 5),
+        ("MTR0000000002;a;b;S;e;f;g", None, 7),
+        (";;;;", None, 5),
+        ("MTR0000000004;a;b;r;", None, 5),
+        ("MTR0000000005;a;b;R;e;f", "bad_shape", 6),
+        ("MTR0000000006;a;b;R", "bad_shape", 4),
+        ("", "bad_shape", 1),
+        (None, "bad_shape", None),
+    ],
+)
+def test_registry_reason_and_field_count(spark, line, reason, n):
+    assert one(spark, X.registry_reason("line"), line) == reason
+    assert one(spark, X.count_fields("line"), line) == n
