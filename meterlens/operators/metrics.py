@@ -120,14 +120,25 @@ def value_ranks(
 
 
 def rank_by_value(
-    df: DataFrame, part: Sequence[str], value: str, rank_col: str = "rank"
+    df: DataFrame,
+    part: Sequence[str],
+    value: str,
+    rank_col: str = "rank",
+    bounded_values: bool = False,
 ) -> DataFrame:
     """Adds ``rank_col`` = 1 + rows of the same group with a strictly larger ``value``
-    (ties share a rank)."""
+    (ties share a rank).
+
+    Many rows share popular values, so the join back is skewed on the value. When the
+    value has a bounded domain (``bounded_values``, such as three-character scores) the
+    distribution is broadcast; otherwise adaptive execution picks the join at run time
+    from its measured size and splits skewed partitions."""
     p = _keys(part)
     ranks = value_ranks(df, p, value).select(
         *p, value, (F.col("before") + 1).alias(rank_col)
     )
+    if bounded_values:
+        ranks = F.broadcast(ranks)
     return df.join(ranks, p + [value])
 
 

@@ -56,7 +56,8 @@ def readings_ranked_by_score(spark: SparkSession, root: str) -> DataFrame:
     readings = _readings(spark, root).select(
         "snapshot", "source_file", "line_no", "meter_id", "score"
     )
-    ranked = M.rank_by_value(readings, ["snapshot"], "score", "score_rank")
+    # Scores have three characters, so at most 1,100 distinct values per snapshot.
+    ranked = M.rank_by_value(readings, ["snapshot"], "score", "score_rank", bounded_values=True)
     return ranked.select(
         "snapshot", "source_file", "line_no", "meter_id", "score",
         F.col("score_rank").cast("bigint").alias("score_rank"),
@@ -251,7 +252,9 @@ def stratified_reading_sample(
     k = F.greatest(F.lit(1), F.round(F.lit(fraction) * F.col("_n"))).cast("bigint")
     bound = F.least(F.lit(1.0), (k + 10 + 6 * F.sqrt(k)) / F.col("_n"))
     strata = strata.select("snapshot", "band", k.alias("_k"), bound.alias("_p"))
-    candidates = readings.withColumn("_u", u).join(strata, ["snapshot", "band"]).filter(
+    # One row per (snapshot, band): bands come from three-character scores, so the strata
+    # table is bounded by snapshots x 1,100 and is broadcast to the skewed readings.
+    candidates = readings.withColumn("_u", u).join(F.broadcast(strata), ["snapshot", "band"]).filter(
         F.col("_u") < F.col("_p")
     )
     w = Window.partitionBy("snapshot", "band").orderBy("_u", "source_file", "line_no")

@@ -220,3 +220,16 @@ def test_readings_queries(spark, root):
     assert [r.score_rank for r in ranked] == [1, 2, 3, 4, 5, 6, 7]
     q = crossfeed.score_quantiles_by_phase(spark, root).collect()
     assert sum(r.n_readings for r in q) == 7
+
+
+def test_typed_tables_are_written_partitioned(spark, root, tmp_path):
+    paths = feeds.write_typed_tables(spark, root, str(tmp_path / "typed"))
+    folders = sorted(p for p in os.listdir(paths["routes"]) if p.startswith("snapshot="))
+    # Flat-folder routes have no snapshot and land in the default partition.
+    assert folders == ["snapshot=20251103", "snapshot=__HIVE_DEFAULT_PARTITION__"]
+    back = spark.read.parquet(paths["current"])
+    assert back.count() == 7
+    quarantine = spark.read.parquet(paths["quarantine"])
+    assert {r.feed for r in quarantine.select("feed").distinct().collect()} == {
+        "registry", "routes", "current", "legacy",
+    }
