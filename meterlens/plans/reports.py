@@ -16,10 +16,10 @@ failing rather than overwriting.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ from meterlens.operators import metrics as M
 from meterlens.operators import parse
 from meterlens.plans.feeds import parsed
 from meterlens.sources import sinks
+from meterlens.session import job_folder
 from meterlens.sources.sinks import SECTION_NO, SORT_KEY
 
 SUMMARY, DETAIL, REJECTS = "summary", "detail", "rejects"
@@ -207,13 +208,13 @@ class Feeds:
             self._cache[key] = parsed(self.spark, self.root, feed, layouts)
         return self._cache[key]
 
-    def persist(self) -> None:
-        for key, df in self._cache.items():
-            self._cache[key] = df.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def unpersist(self) -> None:
-        for df in self._cache.values():
-            df.unpersist()
+    def stage(self, folder: str) -> None:
+        """Writes every classified feed once to ``folder`` and serves it from there, so the
+        reports read a compact table instead of repeating the scan and deduplication."""
+        for (feed, layouts), df in list(self._cache.items()):
+            path = f"{folder}/{feed}_{'_'.join(layouts)}"
+            df.write.mode("errorifexists").parquet(path)
+            self._cache[(feed, layouts)] = self.spark.read.schema(df.schema).parquet(path)
 
 
 SNAP, FLAT = ("snapshot",), ("flat",)
@@ -334,20 +335,24 @@ def daily_report_batch(spark: SparkSession, root: str) -> DataFrame:
 def run_daily_reports(
     spark: SparkSession, root: str, out_root: str, run_id: str | None = None
 ) -> dict[str, str]:
-    """Writes all eight reports, one folder per job with a shared run id. Each feed is
-    parsed once and kept (memory, spilling to disk) while its reports are written; a
-    failing report leaves no folder of its own."""
+    """Writes all eight reports, one folder per job with a shared run id.
+
+    Each feed is classified once and staged as a Parquet table in the shared checkpoint
+    folder; the reports read the staged tables, so a lost executor costs a re-read, not a
+    re-parse. A failing report leaves no folder of its own. The staging folder, created by
+    this run, is removed at the end."""
     run_id = run_id or sinks.utc_run_id()
     feeds = Feeds(spark, root)
     for build, _ in REPORTS.values():
         build(feeds)
-    feeds.persist()
+    staging = job_folder(spark, "daily_reports", f"{run_id}-{uuid.uuid4().hex[:8]}")
     written = {}
     try:
+        feeds.stage(staging)
         for job, (build, _) in REPORTS.items():
             written[job] = sinks.write_timestamped_run(build(feeds), out_root, job, run_id)
     finally:
-        feeds.unpersist()
+        sinks.discard(spark, staging)
     return written
 
 
