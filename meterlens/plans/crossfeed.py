@@ -464,3 +464,24 @@ SNAPSHOT_COMPLETENESS_SQL = with_feeds(
     "SELECT days.snapshot, days.feed, coalesce(files, 0), coalesce(lines, 0), coalesce(conc, 0), "
     "files IS NULL FROM days LEFT JOIN pd USING (snapshot, feed)"
 )
+
+
+def concentrator_late_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and concentrator over all snapshots: files delivered, files landing late
+    (more than 24 hours after the day following their snapshot), the late share among files
+    with a known landing time, and the mean delay in hours, to rank senders by punctuality."""
+    files = late_files(spark, root).withColumn("concentrator", L.concentrator_of("source_file"))
+    return files.groupBy("feed", "concentrator").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(F.col("late"), 1)).alias("late_files"),
+        (F.count(F.when(F.col("late"), 1)) / F.count("late")).alias("late_share"),
+        F.avg("hours_after").alias("mean_hours_after"),
+    )
+
+
+CONCENTRATOR_LATE_DELIVERY_SQL = with_feeds(
+    _FILES + ", h AS (SELECT feed, split_part(source_file, '/', 5) AS c, "
+    "  (epoch_us(ft) / 1e6 - epoch(CAST(strptime(left(source_file, 8), '%Y%m%d') AS DATE) + 1)) / 3600.0 AS hrs "
+    "  FROM fl) SELECT feed, c, count(*), count(*) FILTER (WHERE hrs > 24), "
+    "count(*) FILTER (WHERE hrs > 24) / count(hrs), avg(hrs) FROM h GROUP BY ALL"
+)

@@ -513,3 +513,45 @@ def repeater_centrality(spark: SparkSession, root: str) -> DataFrame:
         F.col("rank").cast("int").alias("rank"),
     )
 
+
+
+def route_hop_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot and hop count (ids after the meter): valid route lines, distinct meters
+    and the share of the snapshot's lines, to follow the relay depth of the network."""
+    routes = snapshot_routes(spark, root)
+    hist = routes.groupBy("snapshot", F.col("impact").alias("hops")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.countDistinct("meter_id").alias("n_meters")
+    )
+    everything = Window.partitionBy("snapshot")
+    return hist.select(
+        "snapshot", "hops", "n_lines", "n_meters",
+        (F.col("n_lines") / F.sum("n_lines").over(everything)).alias("line_share"),
+    )
+
+
+def repeater_load_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per repeater and snapshot where it relays: dependent meters now and in the latest
+    earlier snapshot where it relayed, and the change, to spot relays whose load jumps.
+    The window spans one repeater's snapshots."""
+    deps = repeater_dependents(spark, root).select("snapshot", "repeater_id", "dependent_meters")
+    w = Window.partitionBy("repeater_id").orderBy("snapshot")
+    prev = F.lag("dependent_meters").over(w)
+    return deps.select(
+        "repeater_id",
+        "snapshot",
+        "dependent_meters",
+        F.lag("snapshot").over(w).alias("previous_snapshot"),
+        prev.alias("previous_dependent_meters"),
+        (F.col("dependent_meters") - prev).alias("change"),
+    )
+
+
+ROUTE_HOP_HISTOGRAM_SQL = with_feeds(
+    "x AS (SELECT 1) SELECT snapshot, impact, count(*), count(DISTINCT meter_id), "
+    "count(*) / sum(count(*)) OVER (PARTITION BY snapshot) FROM routes_v GROUP BY snapshot, impact"
+)
+REPEATER_LOAD_CHANGE_SQL = with_feeds(
+    _LINKS + ", d AS (SELECT snapshot, rid, count(DISTINCT meter_id) AS m FROM lk GROUP BY ALL) "
+    "SELECT rid, snapshot, m, lag(snapshot) OVER w, lag(m) OVER w, m - lag(m) OVER w FROM d "
+    "WINDOW w AS (PARTITION BY rid ORDER BY snapshot)"
+)
