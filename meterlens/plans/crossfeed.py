@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlens.operators import metrics as M
-from meterlens.plans.feeds import parsed, valid_feed
+from meterlens.plans.feeds import parsed, valid_feed, with_feeds
 from meterlens.sources import landing
 from meterlens.sources import layout as L
 
@@ -342,7 +342,6 @@ def snapshot_completeness(spark: SparkSession, root: str) -> DataFrame:
 # --- reference SQL ------------------------------------------------------------------------
 # DuckDB statements over meterlens.plans.feeds.FEED_CTES_SQL; tests compare the queries
 # above with them.
-from meterlens.plans.feeds import with_feeds  # noqa: E402
 
 _PHASE = (
     "ph AS (SELECT snapshot, meter_id, arg_max(phase, (source_file, line_no)) AS phase "

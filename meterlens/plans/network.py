@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterlens.operators import graph as G
 from meterlens.operators import metrics as M
 from meterlens.operators import skew
-from meterlens.plans.feeds import valid_feed
+from meterlens.plans.feeds import valid_feed, with_feeds
 
 SNAP = ("snapshot",)
 FLAT = ("flat",)
@@ -347,7 +348,6 @@ def legacy_score_impact_join(spark: SparkSession, root: str) -> DataFrame:
 # --- reference SQL ------------------------------------------------------------------------
 # DuckDB statements over meterlens.plans.feeds.FEED_CTES_SQL, written with plain window
 # functions; tests compare the queries above with them.
-from meterlens.plans.feeds import with_feeds  # noqa: E402
 
 _TOTALS = (
     "t AS (SELECT snapshot, meter_id, CAST(sum(impact) AS BIGINT) AS ti, "
@@ -434,7 +434,6 @@ LEGACY_SCORE_IMPACT_JOIN_SQL = with_feeds(
 
 
 # --- relay-network graph ------------------------------------------------------------------
-from meterlens.operators import graph as G  # noqa: E402
 
 
 def _route_edges(routes: DataFrame) -> DataFrame:

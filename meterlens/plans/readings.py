@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlens.operators import metrics as M
-from meterlens.plans.feeds import valid_feed
+from meterlens.plans.feeds import valid_feed, with_feeds
 
 
 def _readings(spark: SparkSession, root: str, with_file_time: bool = False) -> DataFrame:
@@ -313,7 +313,6 @@ def reading_upsert(spark: SparkSession, root: str) -> DataFrame:
 # --- reference SQL ------------------------------------------------------------------------
 # DuckDB statements over meterlens.plans.feeds.FEED_CTES_SQL; tests compare the queries
 # above with them.
-from meterlens.plans.feeds import with_feeds  # noqa: E402
 
 CHATTY_METERS_SQL = with_feeds(
     "c AS (SELECT snapshot, meter_id, count(*) n FROM current_v GROUP BY ALL), "

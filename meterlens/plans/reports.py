@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from meterlens.operators import metrics as M
 from meterlens.operators import parse
-from meterlens.plans.feeds import parsed
+from meterlens.plans.feeds import FEED_CTES_SQL, parsed
 from meterlens.sources import sinks
 from meterlens.session import job_folder
 from meterlens.sources.sinks import SECTION_NO, SORT_KEY
@@ -360,7 +360,6 @@ def run_daily_reports(
 # DuckDB statements of each report's rows (order aside), over the feed definitions of
 # meterlens.plans.feeds.FEED_CTES_SQL; tests compare the report queries with them. Each
 # report is a pair (helper definitions, select) so the batch can combine them.
-from meterlens.plans.feeds import FEED_CTES_SQL  # noqa: E402
 
 
 def _rejects_sql(cte: str, feed: str, snap: bool, where: str = "TRUE") -> str:
