@@ -13,9 +13,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterlens.operators import metrics as M
-from meterlens.plans.feeds import valid_feed, with_feeds
+from meterlens.plans.feeds import conform, valid_feed, with_feeds
 
 
 def _readings(spark: SparkSession, root: str, with_file_time: bool = False) -> DataFrame:
@@ -171,6 +172,27 @@ def unified_readings(spark: SparkSession, root: str) -> DataFrame:
     return legacy.unionByName(current)
 
 
+UNIFIED_SCHEMA = T.StructType(
+    [
+        T.StructField("format", T.StringType()),
+        T.StructField("snapshot", T.StringType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("meter_id", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("score", T.IntegerType()),
+        T.StructField("band", T.IntegerType()),
+    ]
+)
+
+
+def write_unified_readings(spark: SparkSession, root: str, path: str) -> None:
+    """Writes both reading formats as one Parquet table with the declared schema,
+    partitioned by format."""
+    table = conform(unified_readings(spark, root), UNIFIED_SCHEMA)
+    table.write.mode("errorifexists").partitionBy("format").parquet(path)
+
+
 def band_format_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Per score band present in either format: legacy and current reading counts and each
     format's share of its own valid readings."""

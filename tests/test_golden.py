@@ -233,3 +233,15 @@ def test_typed_tables_are_written_partitioned(spark, root, tmp_path):
     assert {r.feed for r in quarantine.select("feed").distinct().collect()} == {
         "registry", "routes", "current", "legacy",
     }
+
+
+def test_cleaned_and_unified_tables_are_written(spark, root, tmp_path):
+    feeds.write_cleaned_tables(spark, root, str(tmp_path / "clean"))
+    cleaned = spark.read.parquet(str(tmp_path / "clean" / "registry_lines.parquet"))
+    assert cleaned.schema.names == ["source_file", "line_no", "line", "file_time"]
+    assert cleaned.count() == len(REGISTRY)
+    readings.write_unified_readings(spark, root, str(tmp_path / "unified"))
+    back = spark.read.parquet(str(tmp_path / "unified"))
+    assert {r.format: r["count"] for r in back.groupBy("format").count().collect()} == {
+        "legacy": 7, "current": 7,
+    }
