@@ -159,6 +159,12 @@ def truncated_score(value: Column | str) -> Column:
     return _col(value).try_cast("int")
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(ts))
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
 def band(score: Column | str) -> Column:
     """Score band: 85 for every score below 86, otherwise the score itself (no ceiling)."""
     s = _col(score)

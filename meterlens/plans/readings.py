@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterlens.functions import fields as X
 from meterlens.operators import metrics as M
 from meterlens.plans.feeds import conform, valid_feed, with_feeds
 
@@ -93,7 +94,7 @@ def reading_gaps(spark: SparkSession, root: str, hours: float = 6.0) -> DataFram
         .filter(F.col("read_at").isNotNull())
         .select("meter_id", "read_at")
         .distinct()
-        .withColumn("day", F.to_date(F.col("read_at")))
+        .withColumn("day", X.utc_date("read_at"))
     )
     w = Window.partitionBy("meter_id", "day").orderBy("read_at")
     within = times.select(
@@ -123,7 +124,7 @@ def meter_daily_score_trend(spark: SparkSession, root: str) -> DataFrame:
     daily = (
         _readings(spark, root)
         .filter(F.col("read_at").isNotNull())
-        .withColumn("day", F.to_date(F.col("read_at")))
+        .withColumn("day", X.utc_date("read_at"))
         .groupBy("meter_id", "day")
         .agg(F.count(F.lit(1)).alias("n_readings"), F.sum("score").cast("bigint").alias("_s"))
     )

@@ -132,3 +132,13 @@ def test_band_has_floor_and_no_ceiling(spark):
 def test_registry_reason_and_field_count(spark, line, reason, n):
     assert one(spark, X.registry_reason("line"), line) == reason
     assert one(spark, X.count_fields("line"), line) == n
+
+
+def test_utc_date_ignores_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("MTR0000000001;202511050130;RF;090",)], "line STRING")
+        day = df.select(X.utc_date(X.current_read_at("line")).alias("d")).first().d
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert str(day) == "2025-11-05"
