@@ -16,16 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keeps at most k counters: subtracts the (k+1)-th largest count from all of them and
-    drops those that fall to zero or below."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
 def misra_gries_candidates(
     df: DataFrame, group: Sequence[str], item: str, k: int
 ) -> DataFrame:
@@ -35,6 +25,17 @@ def misra_gries_candidates(
     cols = g + [item]
     schema = ", ".join(f"{c} string" for c in cols) + ", weight long"
 
+    # The functions below run in Python workers; they use nothing but pandas, so they
+    # travel with the job and need no library installed on the executors.
+    def _reduce(counts: pd.Series, k: int) -> pd.Series:
+        """Keeps at most k counters: subtracts the (k+1)-th largest count from all of them
+        and drops those that fall to zero or below."""
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        kept = counts - cut
+        return kept[kept > 0]
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary: dict[tuple, pd.Series] = {}
         for pdf in batches:
