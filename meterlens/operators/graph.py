@@ -5,7 +5,9 @@ convergence with one count per round. Each round's result is checkpointed into t
 checkpoint folder, so lineage stays short and a lost executor recomputes one round, not
 all of them.
 
-Nodes are identified by (``part`` columns, node id); edges never cross a part.
+Nodes are identified by (``part`` columns, node id); edges never cross a part. Relay
+hubs receive the edges of many nodes and a large component gives one label to many
+nodes, so every join onto a per-node table salts its hottest keys.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.operators.skew import salted_join
 from meterlens.session import checkpoint_root
 
 
@@ -51,7 +54,7 @@ def connected_components(
     for _ in range(max_rounds):
         # Propagation: the smallest label among a node and its neighbours.
         nbr = (
-            both.join(labels.withColumnRenamed("node_id", "dst"), p + ["dst"])
+            salted_join(both, labels.withColumnRenamed("node_id", "dst"), p + ["dst"], p + ["src"])
             .groupBy(*p, F.col("src").alias("node_id"))
             .agg(F.min("label").alias("_n"))
         )
@@ -59,17 +62,11 @@ def connected_components(
             *p, "node_id", F.least("label", F.coalesce("_n", "label")).alias("label")
         )
         # Pointer jumping: adopt the label of the node named by the label.
-        jumped = step.alias("a").join(
-            step.alias("b"),
-            [F.col(f"a.{c}") == F.col(f"b.{c}") for c in p]
-            + [F.col("a.label") == F.col("b.node_id")],
-            "left",
-        ).select(
-            *[F.col(f"a.{c}").alias(c) for c in p],
-            F.col("a.node_id").alias("node_id"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias(
-                "label"
-            ),
+        target = step.select(*p, F.col("node_id").alias("label"), F.col("label").alias("_jump"))
+        jumped = salted_join(step, target, p + ["label"], p + ["node_id"], how="left").select(
+            *p,
+            "node_id",
+            F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
         )
         jumped = _cut(jumped)
         changed = (
@@ -105,7 +102,7 @@ def hops_to_exit(
     )
     for _ in range(max_rounds):
         via = (
-            e.join(dist.withColumnRenamed("node_id", "dst"), p + ["dst"])
+            salted_join(e, dist.withColumnRenamed("node_id", "dst"), p + ["dst"], p + ["src"])
             .groupBy(*p, F.col("src").alias("node_id"))
             .agg((F.min("distance") + 1).alias("_via"))
         )
