@@ -80,10 +80,29 @@ def _rejects(classified: DataFrame, feed: str, section_no: int, per_snapshot: bo
     )
 
 
-def _union(*frames: DataFrame) -> DataFrame:
+def union_sections(*frames: DataFrame) -> DataFrame:
+    """Concatenates report sections, keeping duplicates; order is applied when written."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def labelled_summary(
+    df: DataFrame, label: str, mean: Column | str, per_snapshot: bool
+) -> DataFrame:
+    """A network-wide mean as summary rows: item = ``label``, mean set (one row per
+    snapshot, or one row for flat reports). Stays a lazy DataFrame; nothing is collected."""
+    return _section(df, SUMMARY, 1, per_snapshot, item=F.lit(label), mean=mean)
+
+
+def union_reject_logs(
+    first: DataFrame, first_feed: str, second: DataFrame, second_feed: str, per_snapshot: bool
+) -> DataFrame:
+    """Rejects of two feeds as one section, each labelled with its own feed and the first
+    feed's lines ordered before the second's."""
+    return union_sections(
+        _rejects(first, first_feed, 3, per_snapshot), _rejects(second, second_feed, 4, per_snapshot)
+    )
+
+
 # --- report bodies over classified feeds -------------------------------------------------
 
 
@@ -92,7 +111,7 @@ def phase_report_rows(registry: DataFrame) -> DataFrame:
     in descending count, then the registry rejects."""
     counts = parse.valid(registry).groupBy("snapshot", "phase").agg(F.count(F.lit(1)).alias("n"))
     detail = _section(counts, DETAIL, 2, True, item="phase", total="n", **{SORT_KEY: "n"})
-    return _union(detail, _rejects(registry, "registry", 3, True))
+    return union_sections(detail, _rejects(registry, "registry", 3, True))
 
 
 def impact_report_rows(routes: DataFrame) -> DataFrame:
@@ -102,8 +121,8 @@ def impact_report_rows(routes: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("reason").isNull(), F.col("impact"))).alias("m")
     )
     totals = M.meter_totals(parse.valid(routes))
-    return _union(
-        _section(summary, SUMMARY, 1, True, item=F.lit("mean_impact"), mean="m"),
+    return union_sections(
+        labelled_summary(summary, "mean_impact", "m", True),
         _section(
             totals, DETAIL, 2, True, item="meter_id", total="total_impact",
             **{SORT_KEY: "total_impact"},
@@ -123,8 +142,8 @@ def vulnerability_report_rows(routes: DataFrame) -> DataFrame:
         .groupBy("snapshot", "vulnerability")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _union(
-        _section(summary, SUMMARY, 1, True, item=F.lit("mean_vulnerability"), mean="m"),
+    return union_sections(
+        labelled_summary(summary, "mean_vulnerability", "m", True),
         _section(
             levels, DETAIL, 2, True, item=F.col("vulnerability").cast("string"), total="n",
             **{SORT_KEY: "vulnerability"},
@@ -138,7 +157,7 @@ def band_report_rows(readings: DataFrame, feed: str, per_snapshot: bool) -> Data
     the feed's rejects."""
     keys = ["snapshot", "band"] if per_snapshot else ["band"]
     counts = parse.valid(readings).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return _union(
+    return union_sections(
         _section(
             counts, DETAIL, 2, per_snapshot, item=F.col("band").cast("string"), total="n",
             **{SORT_KEY: "band"},
@@ -166,10 +185,9 @@ def score_impact_report_rows(
             F.sum("n_products").alias("n_products"), F.sum("product_sum").alias("product_sum")
         )
     mean = M.exact_mean(F.col("product_sum"), F.col("n_products"))
-    return _union(
-        _section(sums, SUMMARY, 1, per_snapshot, item=F.lit("mean_score_impact"), mean=mean),
-        _rejects(routes, "routes", 3, per_snapshot),
-        _rejects(readings, reading_feed, 4, per_snapshot),
+    return union_sections(
+        labelled_summary(sums, "mean_score_impact", mean, per_snapshot),
+        union_reject_logs(routes, "routes", readings, reading_feed, per_snapshot),
     )
 
 
@@ -182,10 +200,9 @@ def vulnerability_impact_report_rows(routes: DataFrame) -> DataFrame:
     )
     snapshots = routes.select("snapshot").distinct()
     summary = snapshots.join(per_snapshot, "snapshot", "left")
-    return _union(
-        _section(
-            summary, SUMMARY, 1, True, item=F.lit("mean_vulnerability_impact"),
-            mean=M.exact_mean(F.col("s"), F.col("n")),
+    return union_sections(
+        labelled_summary(
+            summary, "mean_vulnerability_impact", M.exact_mean(F.col("s"), F.col("n")), True
         ),
         _rejects(routes, "routes", 3, True),
     )
@@ -322,7 +339,7 @@ def _batch_rows(feeds: Feeds) -> DataFrame:
                 "snapshot", "section", "item", "total", "mean", "source_file", "line_no", "line",
             )
         )
-    return _union(*frames)
+    return union_sections(*frames)
 
 
 def daily_report_batch(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
