@@ -80,6 +80,15 @@ def _rejects(classified: DataFrame, feed: str, section_no: int, per_snapshot: bo
     )
 
 
+def _snapshots(classified: DataFrame) -> DataFrame:
+    """Snapshots with any line of a feed: those of its valid lines and those of its
+    rejects. Both branches filter on the parsed reason, so they read the same columns as
+    the feed's other consumers and all of them share one scan and one shuffle."""
+    valid = classified.filter(F.col("reason").isNull()).select("snapshot")
+    bad = classified.filter(F.col("reason").isNotNull()).select("snapshot")
+    return valid.unionByName(bad).distinct()
+
+
 def union_sections(*frames: DataFrame) -> DataFrame:
     """Concatenates report sections, keeping duplicates; order is applied when written."""
     return reduce(DataFrame.unionByName, frames)
@@ -175,9 +184,7 @@ def score_impact_report_rows(
     totals = M.meter_totals(parse.valid(routes), keys)
     sums = M.score_impact_sums(parse.valid(readings), totals, keys)
     if per_snapshot:
-        snapshots = (
-            routes.select("snapshot").unionByName(readings.select("snapshot")).distinct()
-        )
+        snapshots = _snapshots(routes).unionByName(_snapshots(readings)).distinct()
         sums = snapshots.join(sums, "snapshot", "left")
     else:
         # A one-row frame even when nothing matched: the global aggregate of the sums.
@@ -198,8 +205,7 @@ def vulnerability_impact_report_rows(routes: DataFrame) -> DataFrame:
     per_snapshot = products.groupBy("snapshot").agg(
         F.sum("product").alias("s"), F.count(F.lit(1)).alias("n")
     )
-    snapshots = routes.select("snapshot").distinct()
-    summary = snapshots.join(per_snapshot, "snapshot", "left")
+    summary = _snapshots(routes).join(per_snapshot, "snapshot", "left")
     return union_sections(
         labelled_summary(
             summary, "mean_vulnerability_impact", M.exact_mean(F.col("s"), F.col("n")), True

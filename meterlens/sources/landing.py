@@ -13,7 +13,7 @@ The layout filter runs first, so decoy files never reach the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlens.sources import layout as L
@@ -33,15 +33,14 @@ def read_landing(spark: SparkSession, root: str, table: str) -> DataFrame:
 def drop_reload_copies(lines: DataFrame) -> DataFrame:
     """One row per ``(source_file, line_no)``: removes rows a file reload repeated.
 
-    Rows sharing the key are exact copies, so a distinct over the projected columns is the
-    same as keeping one row per key, and it stays a hash aggregation (keeping the first
-    value of string columns would force a sort-based one). Rows are hash-partitioned on the
-    line key first: copies meet in one task, the distinct needs no further shuffle, and no
-    map-side pass is spent on keys that are nearly all unique. Everything downstream of the
-    shuffle runs in as many tasks as there are shuffle partitions, however few splits the
-    input has.
+    Rows are hash-partitioned on the line key, so copies meet in one task and no task can
+    receive a hot file or meter; the first row of each key is kept (copies are identical,
+    so any one will do). Predicates on parsed values cannot pass below this window, so
+    every consumer of a feed in a plan (valid-row aggregates, the reject section, other
+    reports of the same feed) shares one scan and one shuffle instead of repeating them.
     """
-    return lines.repartition(*LINE_KEY).distinct()
+    first = Window.partitionBy(*LINE_KEY).orderBy("line_no")
+    return lines.withColumn("_copy", F.row_number().over(first)).filter("_copy = 1").drop("_copy")
 
 
 def select_feed(
@@ -57,7 +56,8 @@ def select_feed(
     """
     cols = ["source_file", "line_no", "line"] + (["file_time"] if with_file_time else [])
     selected = lines.select(*cols).filter(L.selection("source_file", feed, layouts))
-    return drop_reload_copies(selected).withColumn("snapshot", L.snapshot_of("source_file"))
+    snapshot = L.snapshot_of("source_file", always=tuple(layouts) == ("snapshot",))
+    return drop_reload_copies(selected).withColumn("snapshot", snapshot)
 
 
 def feed_lines(

@@ -112,9 +112,15 @@ def flat_match(source_file: Column | str, feed: str) -> Column:
     return F.coalesce(c.rlike(regex), F.lit(False))
 
 
-def snapshot_of(source_file: Column | str) -> Column:
-    """The daily folder of a snapshot-layout path (first folder, 8 digits), else NULL."""
+def snapshot_of(source_file: Column | str, always: bool = False) -> Column:
+    """The daily folder of a snapshot-layout path (first folder, 8 digits), else NULL.
+
+    With ``always`` the caller guarantees every path is of a snapshot layout, and the
+    column is declared non-nullable; joins on it then need no not-null filter, which would
+    otherwise be pushed into one consumer's scan and stop consumers sharing it."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
+    if always:
+        return F.coalesce(F.regexp_extract(c, SNAPSHOT_PREFIX, 1), F.lit(""))
     return F.when(c.rlike(SNAPSHOT_PREFIX), F.regexp_extract(c, SNAPSHOT_PREFIX, 1))
 
 

@@ -30,3 +30,18 @@ def test_layout_filter_runs_in_the_scan_stage(spark, small):
 
 def test_vulnerability_impact_product_needs_no_join(spark, small):
     assert "Join" not in plan_of(network.vulnerability_impact_by_meter(spark, small))
+
+
+FEEDS_READ = {
+    "phase_report": 1, "impact_report": 1, "vulnerability_report": 1, "legacy_band_report": 1,
+    "current_band_report": 1, "legacy_score_impact_report": 2, "current_score_impact_report": 2,
+    "vulnerability_impact_report": 1,
+}
+
+
+@pytest.mark.parametrize("job", sorted(FEEDS_READ))
+def test_each_feed_is_scanned_once_per_report(spark, small, job):
+    df = getattr(reports, job)(spark, small)
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == FEEDS_READ[job]
