@@ -348,17 +348,13 @@ def _batch_rows(feeds: Feeds) -> DataFrame:
     return union_sections(*frames)
 
 
-def daily_report_batch(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
+def daily_report_batch(spark: SparkSession, root: str) -> DataFrame:
     """All eight reports over the feeds, tagged by job.
 
-    Each feed is classified once and staged as a Parquet table in the shared checkpoint
-    folder (or ``staging``); every report that reads the feed reads that table, so no feed
-    is scanned or shuffled more than once however many reports use it."""
-    feeds = Feeds(spark, root)
-    for build, _ in REPORTS.values():
-        build(feeds)
-    feeds.stage(staging or job_folder(spark, "daily_report_batch"))
-    return _batch_rows(feeds)
+    Each feed is classified once and the same frame feeds every report that reads it. In
+    the single plan of the union, every consumer of a feed reuses one scan and one
+    line-key shuffle, so no feed is read twice however many reports use it."""
+    return _batch_rows(Feeds(spark, root))
 
 
 def run_daily_reports(

@@ -45,3 +45,11 @@ def test_each_feed_is_scanned_once_per_report(spark, small, job):
     df.collect()
     final = plan_of(df).split("== Initial Plan ==")[0]
     assert final.count("FileScan") == FEEDS_READ[job]
+
+
+def test_daily_batch_scans_each_feed_layout_once(spark, small):
+    df = reports.daily_report_batch(spark, small)
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    # registry, routes (snapshot), routes (flat), current and legacy
+    assert final.count("FileScan") == 5
