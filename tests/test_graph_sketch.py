@@ -126,3 +126,25 @@ def test_stratified_sample_sizes_and_repeatability(spark, small):
         assert 0.01 * n - 3 * math.sqrt(0.01 * n) - 1 <= k <= 0.01 * n + 3 * math.sqrt(0.01 * n) + 1
     again = readings.stratified_reading_sample(spark, small).collect()
     assert sorted(map(str, rows)) == sorted(map(str, again))
+
+
+def test_repeater_centrality_matches_brute_force(spark, small):
+    routes = [(r.snapshot, list(r.nodes)) for r in network.snapshot_routes(spark, small).select("snapshot", "nodes").collect()]
+    per_meter = collections.Counter(
+        (r.snapshot, r.meter_id) for r in readings._readings(spark, small).select("snapshot", "meter_id").collect()
+    )
+    meters, lines = collections.defaultdict(set), collections.Counter()
+    for s, ns in routes:
+        for rid in set(ns[1:]):
+            meters[(s, rid)].add(ns[0])
+            lines[(s, rid)] += 1
+    traffic = {k: sum(per_meter[(k[0], m)] for m in v) for k, v in meters.items()}
+    got = {(r.snapshot, r.repeater_id): r for r in network.repeater_centrality(spark, small).collect()}
+    assert set(got) == set(meters)
+    for k, r in got.items():
+        assert (r.dependent_meters, r.dependent_lines, r.dependent_readings) == (
+            len(meters[k]), lines[k], traffic[k],
+        )
+        assert r.rank == 1 + sum(
+            1 for k2, t in traffic.items() if k2[0] == k[0] and t > traffic[k]
+        )
