@@ -25,6 +25,9 @@ RECOMMENDED_CONF = {
     # Line-key deduplication is a keys-only aggregation over long strings, which the
     # first-level fast hash map handles poorly; the regular hash map is faster for it.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Keeping the first row per line key would otherwise add a sort of every map task's
+    # rows before the shuffle, which removes almost nothing because copies are rare.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 
