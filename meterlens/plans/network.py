@@ -56,7 +56,8 @@ def top_impact_meters(spark: SparkSession, root: str, top: int = 10) -> DataFram
         .filter(F.col("before") < top)
         .select("snapshot", "total_impact", (F.col("before") + 1).cast("int").alias("rank"))
     )
-    return totals.join(head, ["snapshot", "total_impact"]).select(
+    # At most ``top`` distinct totals per snapshot: a bounded table, broadcast to the meters.
+    return totals.join(F.broadcast(head), ["snapshot", "total_impact"]).select(
         "snapshot", "meter_id", "total_impact", "rank"
     )
 

@@ -35,11 +35,12 @@ def chatty_meters(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     dist = M.value_ranks(counts, ["snapshot"], "n_readings", weight=None)
     # Readings per snapshot: sum over the distribution of value x meters holding it.
     totals = dist.groupBy("snapshot").agg(F.sum(F.col("n_readings") * F.col("n")).alias("_all"))
+    # At most ``top`` distinct counts per snapshot: a bounded table, broadcast below.
     head = dist.filter(F.col("before") < top).select(
         "snapshot", "n_readings", (F.col("before") + 1).cast("int").alias("rank")
     )
     return (
-        counts.join(head, ["snapshot", "n_readings"])
+        counts.join(F.broadcast(head), ["snapshot", "n_readings"])
         .join(totals, "snapshot")
         .select(
             "snapshot",
