@@ -167,14 +167,13 @@ def _outcomes(spark: SparkSession, root: str, feed: str) -> DataFrame:
     raw = landing.read_landing(spark, root, spec.table).select(
         "source_file", "line_no", "line"
     )
-    selected = raw.filter(L.selection("source_file", feed, FEED_LAYOUTS[feed])).withColumn(
-        "snapshot", L.snapshot_of("source_file")
-    )
-    # Count rows per line key before the copies collapse, in the same aggregation.
-    per_line = selected.groupBy("source_file", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("line").alias("line"),
-        F.first("snapshot").alias("snapshot"),
+    selected = raw.filter(L.selection("source_file", feed, FEED_LAYOUTS[feed]))
+    # Count rows per line key while the copies collapse. Copies are identical rows, so the
+    # line can be part of the key, which keeps this a hash aggregation.
+    per_line = (
+        selected.groupBy("source_file", "line_no", "line")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("snapshot", L.snapshot_of("source_file"))
     )
     return parse.classify(per_line, feed).select(
         F.lit(feed).alias("feed"), "source_file", "line_no", "copies", "reason", "snapshot"
