@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from meterlens.session import checkpoint_root, job_folder
 
@@ -33,9 +37,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def joined_spans(spans: Sequence[tuple[int, int, str]]) -> str:
-    """``kind:start:end`` of each (start, end, kind), comma-joined in the given order."""
-    return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+def map_texts(docs: DataFrame, function: Callable[[str], Any], kind: str, name: str) -> DataFrame:
+    """``(doc_id, name)``, with ``function`` applied to each text inside Arrow batches."""
+    schema = f"doc_id long, {name} {kind}"
+    arrow = to_arrow_type(DataType.fromDDL(kind))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = pa.array([function(t) for t in batch["text"].to_pylist()], arrow)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], values], ["doc_id", name])
+
+    return texts(docs).mapInArrow(run, schema)
 
 
 def sha256(column: str | Column) -> Column:

@@ -35,8 +35,10 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     likely = checkpointed(spread.filter(F.col("sites") >= min_sites * (1 - NEAR)))
     clear = likely.filter(F.col("sites") > min_sites * (1 + NEAR))
     near = likely.filter(F.col("sites") <= min_sites * (1 + NEAR))
+    # Joined by a key of their own, the lines are combined per site before a shuffle of their
+    # own, and adaptive execution can split the join where one line holds many rows.
     exact = (
-        lines.join(near.select("line"), "line")
+        lines.join(near.select(F.bitwise_not("line").alias("key")), F.bitwise_not(lines["line"]) == F.col("key"))
         .groupBy("line", "source").agg(F.min("doc_id").alias("home"))
         .groupBy("line").agg(F.count("source").alias("sites"), F.min("home").alias("home"))
         .filter(F.col("sites") >= min_sites)
