@@ -86,19 +86,13 @@ class Codec:
         self.db.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def encode(self, text: str) -> bytes:
-        """The token ids of ``text`` as little-endian unsigned 32-bit integers."""
-        pieces = SPLIT.findall(text)
-        new = [p for p in set(pieces) if p not in self.known]
-        if new:
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, pieces))
-
-    def learn(self, texts: list[str]) -> None:
-        """Encodes all new pieces of several texts together; ``encode`` then only looks up."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        self._learn(list({p for t in texts for p in SPLIT.findall(t)}.difference(self.known)))
+        pieces = [SPLIT.findall(text) for text in texts]
+        self._learn(list(set().union(*pieces).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
     def _learn(self, pieces: list[str]) -> None:
         block, size = [], 0
@@ -186,9 +180,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         c = codec(vocabulary)
         for batch in batches:
             for part in _blocks(batch, "text"):
-                rows = part["text"].to_pylist()
-                c.learn(rows)
-                ids = [c.encode(t) for t in rows]
+                ids = c.encode(part["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "n_tokens", "token_ids"],

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm.corpus import read_table, texts
+from meterlens.llm.corpus import read_table, staged, texts
 
 FEATURES = 1 << 16  # hashed words
 DIMENSIONS = 32
@@ -93,7 +93,7 @@ def latent_space(sample: DataFrame, idf: np.ndarray, dimensions: int = DIMENSION
     Each round multiplies a narrow matrix by the passages and back, in tasks that return partial
     sums of FEATURES x ``dimensions`` numbers, and makes its columns orthonormal again.
     """
-    passes = sample.select("text").repartition(FIT_TASKS)
+    passes = staged(sample.select("text").repartition(FIT_TASKS), "passages")
     basis = np.random.default_rng(0).standard_normal((FEATURES, dimensions)).astype(np.float32)
     for _ in range(rounds + 1):
         given = passes.sparkSession.sparkContext.broadcast(basis)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import operator
-import re
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -44,7 +44,7 @@ ABUSE = frozenset("""
 #: Frequent English words.
 ENGLISH = frozenset("a and are as at be by for from in is it of on or that the this to was with".split())
 
-_EDGES = re.compile(r"^\W+|\W+$")
+_MARKS = string.punctuation + "«»„“”‘’–—…¿¡"
 
 
 @dataclass
@@ -64,13 +64,13 @@ class Statistics:
 def statistics(text: str) -> Statistics:
     words = text.split()
     n = max(1, len(words))
-    vocabulary = {_EDGES.sub("", w) for w in set(text.lower().split())} - {""}
+    vocabulary = {w.strip(_MARKS) for w in set(text.lower().split())} - {""}
     plain = [w for w in words if len(w) > 1]
     return Statistics(
         len(words),
         sum(map(str.isupper, plain)) / n,
         sum(w[-1] == w[-2] and not w[-1].isalnum() and w[-1] != "." for w in plain) / n,
-        sum(not w.isalnum() and not _EDGES.sub("", w) for w in words) / n,
+        sum(not w.isalnum() and not w.strip(_MARKS) for w in words) / n,
         sum(map(operator.eq, words, islice(words, 1, None))) / n,
         len(vocabulary & ABUSE),
         len(vocabulary & ENGLISH) / len(ENGLISH),
@@ -100,9 +100,8 @@ LABELLERS: dict[str, tuple[Callable[[Statistics], int], ...]] = {
 }
 
 
-def features(text: str, aspect: str) -> set[int]:
+def features(s: Statistics, aspect: str) -> set[int]:
     """Hashed features: tenths of each statistic for the form, the vocabulary for the tone."""
-    s = statistics(text)
     if aspect == "form":
         shares = (("shouted", s.shouted), ("doubled", s.doubled), ("bare", s.bare), ("stuttered", s.stuttered))
         names = {f"{name} {min(9, int(share * 10))}" for name, share in shares} | {f"long {min(3, len(str(s.n_words)))}"}
@@ -143,8 +142,9 @@ class Scorer:
     weights: dict[str, dict[int, float]]
 
     def log_odds(self, text: str) -> tuple[float, ...]:
+        s = statistics(text)
         return tuple(
-            self.bias[a] + sum(map(self.weights[a].get, features(text, a) & self.weights[a].keys())) for a in ASPECTS
+            self.bias[a] + sum(map(self.weights[a].get, features(s, a) & self.weights[a].keys())) for a in ASPECTS
         )
 
 
@@ -194,7 +194,7 @@ def _fit(docs: DataFrame, sample: DataFrame, aspect: str) -> tuple[float, dict[i
 
     @F.pandas_udf("array<long>")
     def hashed(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: list(features(t, aspect)))
+        return text.map(lambda t: list(features(statistics(t), aspect)))
 
     # the sample is bounded, so it can go to every executor
     rows = texts(docs).join(F.broadcast(sample), "doc_id").groupBy(F.sha2("text", 256).alias("copy")).agg(
