@@ -1 +1 @@
-"""DataFrame operators: feed classification, metrics, joins, rankings, graphs, sketches."""
+"""DataFrame operators: feed classification, metrics, joins, rankings, graphs."""

@@ -26,9 +26,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(
-    edges: DataFrame, part: Sequence[str], max_rounds: int = 100
-) -> DataFrame:
+def connected_components(edges: DataFrame, part: Sequence[str]) -> DataFrame:
     """Connected components of an undirected graph given as ``(part..., src, dst)`` rows.
 
     Each node's label starts as the smallest id among itself and its neighbours. Every
@@ -51,7 +49,7 @@ def connected_components(
         "left",
     ).select(*p, "node_id", F.least("node_id", F.coalesce("_m", "node_id")).alias("label"))
     labels = _cut(labels)
-    for _ in range(max_rounds):
+    while True:
         # Propagation: the smallest label among a node and its neighbours.
         nbr = (
             salted_join(both, labels.withColumnRenamed("node_id", "dst"), p + ["dst"], p + ["src"])
@@ -78,15 +76,10 @@ def connected_components(
         )
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
-def hops_to_exit(
-    edges: DataFrame, bounds: DataFrame, part: Sequence[str], max_rounds: int = 1000
-) -> DataFrame:
+def hops_to_exit(edges: DataFrame, bounds: DataFrame, part: Sequence[str]) -> DataFrame:
     """Fewest directed edges from each node to an exit.
 
     ``edges`` are ``(part..., src, dst)``; ``bounds`` are ``(part..., node_id, distance)``
@@ -100,7 +93,7 @@ def hops_to_exit(
     dist = _cut(
         bounds.groupBy(*p, "node_id").agg(F.min("distance").cast("int").alias("distance"))
     )
-    for _ in range(max_rounds):
+    while True:
         via = (
             salted_join(e, dist.withColumnRenamed("node_id", "dst"), p + ["dst"], p + ["src"])
             .groupBy(*p, F.col("src").alias("node_id"))
@@ -122,4 +115,3 @@ def hops_to_exit(
         dist = new.drop("_better")
         if improved == 0:
             return dist
-    raise RuntimeError(f"distances did not converge in {max_rounds} rounds")

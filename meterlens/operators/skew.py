@@ -2,8 +2,7 @@
 
 A row-level join of readings to per-meter values sends every reading of a meter to one
 task; the factory-default meter alone can hold a third of all readings. The hottest keys
-are found with a distributed top-k over per-key counts (a bounded set, so broadcasting it
-is safe), their rows are spread over ``buckets`` salted sub-keys, and the matching rows of
+are those above a share of all rows (so there are few, and broadcasting them is safe), their rows are spread over ``buckets`` salted sub-keys, and the matching rows of
 the one-row-per-key side are replicated once per bucket. Other keys join unchanged.
 """
 
@@ -18,15 +17,12 @@ SALT = "_salt"
 HOT = "_hot"
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], limit: int = 256) -> DataFrame:
-    """The ``limit`` keys with the most rows: at most ``limit`` rows by construction."""
-    return (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .orderBy(F.col("_n").desc())
-        .limit(limit)
-        .select(*keys, F.lit(True).alias(HOT))
-    )
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.001) -> DataFrame:
+    """The keys that hold more than ``share`` of all rows: fewer than 1 / ``share`` of them, and
+    the same ones however often the result is computed."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    return counts.join(F.broadcast(total), F.col("_n") > F.col("_total") * share).select(*keys, F.lit(True).alias(HOT))
 
 
 def salted_join(
@@ -36,7 +32,7 @@ def salted_join(
     salt_cols: Sequence[str],
     how: str = "inner",
     buckets: int = 32,
-    hot_limit: int = 256,
+    hot_share: float = 0.001,
 ) -> DataFrame:
     """Joins ``big`` (many rows per key, possibly skewed) to ``small`` (one row per key).
 
@@ -44,7 +40,7 @@ def salted_join(
     picks the bucket, so the split is deterministic and survives task retries.
     """
     k = list(keys)
-    hot = F.broadcast(hot_keys(big, k, hot_limit))
+    hot = F.broadcast(hot_keys(big, k, hot_share))
     salted_big = big.join(hot, k, "left").withColumn(
         SALT,
         F.when(

@@ -100,11 +100,12 @@ def committed_quarantine(spark: SparkSession, target: str) -> DataFrame:
 
 
 def incremental_snapshot_load(
-    spark: SparkSession, root: str, target: str | None = None, files_per_run: int = 16
+    spark: SparkSession, root: str, target: str | None = None, files_per_run: int | None = None
 ) -> DataFrame:
-    """Loads every reading file in runs of ``files_per_run`` until none is new, and returns
-    the typed readings table, which then equals a full parse of the feed."""
+    """Loads all new reading files and returns the typed readings table, which then equals a
+    full parse of the feed. One run reads the table once for all new files; ``files_per_run``
+    splits the load into runs that commit on their own, each with a pass of its own."""
     target = target or job_folder(spark, "incremental_snapshot_load")
-    while load_new_files(spark, root, target, files_per_run) > 0:
+    while load_new_files(spark, root, target, files_per_run) > 0 and files_per_run is not None:
         pass
     return committed_readings(spark, target)

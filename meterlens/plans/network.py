@@ -14,6 +14,7 @@ from meterlens.operators import graph as G
 from meterlens.operators import metrics as M
 from meterlens.operators import skew
 from meterlens.plans.feeds import valid_feed, with_feeds
+from meterlens.sources import layout as L
 
 SNAP = ("snapshot",)
 FLAT = ("flat",)
@@ -529,6 +530,21 @@ def route_hop_histogram(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def route_depth_by_concentrator(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot and concentrator: mean and maximum hops of its valid route lines, to compare
+    how deep the concentrators' networks are."""
+    routes = valid_feed(spark, root, "routes", ("snapshot",))
+    return routes.groupBy("snapshot", L.concentrator_of("source_file").alias("concentrator")).agg(
+        F.avg("impact").alias("mean_hops"), F.max("impact").cast("int").alias("max_hops")
+    )
+
+
+ROUTE_DEPTH_BY_CONCENTRATOR_SQL = with_feeds(
+    "x AS (SELECT 1) SELECT snapshot, split_part(source_file, '/', 5), avg(impact), max(impact) "
+    "FROM routes_v GROUP BY ALL"
+)
+
+
 def repeater_load_change(spark: SparkSession, root: str) -> DataFrame:
     """Per repeater and snapshot where it relays: dependent meters now and in the latest
     earlier snapshot where it relayed, and the change, to spot relays whose load jumps.

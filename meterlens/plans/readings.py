@@ -393,10 +393,12 @@ READING_UPSERT_SQL = with_feeds(
 
 
 def approx_chatty_meters(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
-    """Per snapshot: meter ids sending at least ``min_share`` of the snapshot's valid
-    readings, found with bounded-memory Misra-Gries summaries and then counted exactly."""
-    from meterlens.operators.sketches import heavy_hitters
-
-    readings = _readings(spark, root).select("snapshot", "meter_id")
-    hits = heavy_hitters(readings, ["snapshot"], "meter_id", min_share)
-    return hits.select("snapshot", "meter_id", F.col("count").alias("est_readings"))
+    """Per snapshot: meter ids sending about ``min_share`` of the snapshot's valid readings or
+    more, estimated in bounded memory. Estimates are within a quarter of ``min_share``."""
+    most = int(1 / (0.75 * min_share)) + 1  # no more ids can reach the share that is reported
+    counts = _readings(spark, root).groupBy("snapshot").agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(meter_id, {most}, {int(40 / min_share)})").alias("top")
+    )
+    return counts.select("snapshot", "n", F.explode("top").alias("t")).filter(
+        F.col("t.count") >= 0.75 * min_share * F.col("n")
+    ).select("snapshot", F.col("t.item").alias("meter_id"), F.col("t.count").alias("est_readings"))

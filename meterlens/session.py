@@ -38,8 +38,8 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints: ``spark.checkpoint.dir`` when set, else the
-    context's checkpoint folder, else ``<warehouse>/_checkpoints`` (which then becomes the
-    context's checkpoint folder)."""
+    context's checkpoint folder. In a local session ``<warehouse>/_checkpoints`` serves (and
+    becomes the context's checkpoint folder); on a cluster the setting must be there."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     folder = f"{warehouse}/_checkpoints"
     sc.setCheckpointDir(folder)

@@ -1,10 +1,12 @@
 """Stateful jobs: restarts of streams, incremental loads, merges and upserts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterlens.plans import feeds, incremental, readings, registry
 from meterlens.streaming import jobs as streaming
 from tests.compare import normalise
+from tests.landing import TABLES
 
 
 def test_stream_restart_does_not_double_count(spark, small, tmp_path):
@@ -18,6 +20,32 @@ def test_stream_restart_does_not_double_count(spark, small, tmp_path):
     assert one == two == feeds.feed_reject_log(spark, small).count()
 
 
+STREAMS = [
+    "streaming_phase_counts", "streaming_band_histogram", "streaming_impact_by_meter", "streaming_reject_quarantine",
+    "streaming_hourly_score_windows", "streaming_late_reading_quarantine", "streaming_meter_last_seen",
+    "checkpointed_reading_ingest",
+]
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_lines_that_land_late_or_again_count_once(spark, small, tmp_path, job):
+    """A first run sees half of the files. Before the second one the rest lands, dated 60 days
+    earlier, together with one file of the first half once more."""
+    run, root = getattr(streaming, job), str(tmp_path / "landing")
+    for table in TABLES:
+        lines = spark.read.parquet(f"{small}/{table}.parquet")
+        half = F.xxhash64("source_file") % 2 == 0
+        again = lines.filter(half).agg(F.min("source_file")).first()[0]
+        lines.filter(half).coalesce(1).write.parquet(f"{root}/{table}.parquet")
+        late = lines.filter(~half).withColumn("file_time", F.expr("file_time - INTERVAL 60 DAYS"))
+        late.union(lines.filter(F.col("source_file") == again)).coalesce(1).write.parquet(f"{tmp_path}/later/{table}.parquet")
+    run(spark, root, str(tmp_path / "job")).count()
+    for table in TABLES:
+        spark.read.parquet(f"{tmp_path}/later/{table}.parquet").coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
+    got = normalise(run(spark, root, str(tmp_path / "job")).collect())
+    assert got == normalise(run(spark, small, str(tmp_path / "at-once")).collect())
+
+
 def test_incremental_load_is_the_same_for_any_run_size(spark, small, tmp_path):
     full = normalise(feeds.current_reading_parse(spark, small).collect())
     a = incremental.incremental_snapshot_load(spark, small, str(tmp_path / "a"), files_per_run=5)
