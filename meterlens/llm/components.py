@@ -1,13 +1,14 @@
 """Connected components of a large undirected graph by repeated contraction.
 
-Each round gives every node the smallest id among itself and its neighbours, and replaces the
-ends of every edge by these ids. Edges whose ends agree vanish, so the graph shrinks
-quickly. When no edge is left, the rounds' mappings are followed from first to last.
+Each round gives every node the smallest code among itself and its neighbours, and replaces the
+ends of every edge by these codes. Edges whose ends agree vanish. Codes are scrambled ids, so even
+a long chain of rising ids loses a good part of its nodes in each round. When no edge is left,
+the rounds' mappings are followed from first to last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.llm.corpus import checkpointed
@@ -21,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The heaviest key of any grouping is combined before the shuffle, and joins onto a hub's
     row are plain equi-joins that adaptive execution can split.
     """
-    edges = checkpointed(_tidy(edges.select("src", "dst")))
+    given = checkpointed(_tidy(edges.select("src", "dst")))
+    edges = checkpointed(_tidy(given.select(_code("src").alias("src"), _code("dst").alias("dst"))))
     rounds = []
     while not edges.isEmpty():
         ends = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -36,14 +38,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         edges = checkpointed(_tidy(moved.select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))))
     if not rounds:
-        return edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+        return given.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     labels = rounds[0]
     for later in rounds[1:]:
         step = later.select(F.col("node").alias("component"), F.col("component").alias("lower"))
         labels = labels.join(step, "component", "left").select(
             "node", F.coalesce("lower", "component").alias("component")
         )
-    return labels
+    ids = given.select(F.col("src").alias("id")).union(given.select("dst")).distinct()
+    named = ids.join(labels, _code("id") == F.col("node")).select("id", "component")
+    lowest = named.groupBy("component").agg(F.min("id").alias("lowest"))
+    return named.join(lowest, "component").select(F.col("id").alias("node"), F.col("lowest").alias("component"))
+
+
+def _code(name: str) -> Column:
+    """A scrambled id; different ids have different codes."""
+    code = F.col(name).cast("long")
+    code = code.bitwiseXOR(F.shiftleft(code, 13))
+    code = code.bitwiseXOR(F.shiftrightunsigned(code, 7))
+    return code.bitwiseXOR(F.shiftleft(code, 17))
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
