@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.llm.corpus import checkpointed
+from meterlens.llm.corpus import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,12 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The heaviest key of any grouping is combined before the shuffle, and joins onto a hub's
     row are plain equi-joins that adaptive execution can split.
     """
-    given = checkpointed(_tidy(edges.select("src", "dst")))
-    edges = checkpointed(_tidy(given.select(_code("src").alias("src"), _code("dst").alias("dst"))))
+    given = _written(_tidy(edges.select("src", "dst")))
+    edges = _written(_tidy(given.select(_code("src").alias("src"), _code("dst").alias("dst"))))
     rounds = []
     while not edges.isEmpty():
         ends = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        smallest = checkpointed(
+        smallest = _written(
             ends.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("low"))
             .select("node", F.least("node", "low").alias("component"))
         )
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges.join(smallest.select(F.col("node").alias("src"), F.col("component").alias("new_src")), "src")
             .join(smallest.select(F.col("node").alias("dst"), F.col("component").alias("new_dst")), "dst")
         )
-        edges = checkpointed(_tidy(moved.select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))))
+        edges = _written(_tidy(moved.select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))))
     if not rounds:
         return given.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     labels = rounds[0]
@@ -51,12 +51,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return named.join(lowest, "component").select(F.col("id").alias("node"), F.col("lowest").alias("component"))
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """A checkpoint would keep what the optimizer knows of ``df``, which doubles in each round."""
+    return staged(df, "components")
+
+
 def _code(name: str) -> Column:
     """A scrambled id; different ids have different codes."""
-    code = F.col(name).cast("long")
-    code = code.bitwiseXOR(F.shiftleft(code, 13))
-    code = code.bitwiseXOR(F.shiftrightunsigned(code, 7))
-    return code.bitwiseXOR(F.shiftleft(code, 17))
+
+    def mixed(code: Column, _: Column) -> Column:
+        code = code.bitwiseXOR(F.shiftleft(code, 13))
+        code = code.bitwiseXOR(F.shiftrightunsigned(code, 7))
+        return code.bitwiseXOR(F.shiftleft(code, 17))
+
+    # fewer than four rounds leave small ids nearly in order
+    return F.aggregate(F.sequence(F.lit(1), F.lit(4)), F.col(name).cast("long"), mixed)
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
