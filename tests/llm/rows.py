@@ -17,4 +17,4 @@ def odd_documents() -> list[tuple]:
         None, "", "   \n\t ", "one", "two words", shared, shared, f"{prose(2, 30)} {shared} {prose(3, 30)}",
         f"{prose(4, 50)}\n{shared[:450]}", "same " * 300, "é漢字🙂 " * 150, prose(5, 20000), prose(6, 40), prose(6, 40),
     ]
-    return [(k, t, None if k % 5 == 0 else f"site {k % 4}", t and len(t), "x", "y", 1, 2) for k, t in enumerate(texts)]
+    return [(k, t, None if k % 5 == 0 else f"site {k % 4}", None if t is None else len(t), "x", "y", 1, 2) for k, t in enumerate(texts)]
