@@ -3,7 +3,8 @@
 Windows of 400 bytes fall into stretches that share an anchor, and only stretches whose anchor
 recurs can repeat. Equal stretches are settled by counting. For the others, one copy of each goes
 to the shard of its anchor. There all suffixes are sorted by induction, and a window repeats if
-a neighbour in that order agrees with it in 400 bytes.
+a neighbour in that order agrees with it in 400 bytes. An anchor with very many different
+surroundings would overfill a shard, so its stretches are cut again by longer anchors.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.llm.corpus import read_table, sha256, staged, texts
-from meterlens.llm.substring_dedup import path_kmers, paths
+from meterlens.llm.substring_dedup import paths
 from meterlens.llm.suffix_sort import suffix_array
-from meterlens.llm.windows import Hashes
+from meterlens.llm.windows import Hashes, stretches
 
 LENGTH = 400
 ANCHOR = 200
 SHARD_BYTES = 4_000_000  # sorted at a time, or one anchor's texts if they are longer
-SHARD_TEXTS = 500  # an anchor with more different surroundings is settled by window hashes
+SHARD_TEXTS = 500  # stretches whose anchor has more different surroundings are cut again, by longer anchors
 
 _BYTE_HASHES = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -32,9 +33,9 @@ def byte_units(text: str) -> np.ndarray:
     return _BYTE_HASHES[np.frombuffer(text.encode(), np.uint8)]
 
 
-def _cut_out(docs: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
-    """``stretches (doc_id, start, last, core)`` with the bytes that their windows cover."""
-    wanted = stretches.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "last", "core")).alias("parts"))
+def _cut_out(docs: DataFrame, parts: DataFrame, length: int) -> DataFrame:
+    """The stretches ``parts (doc_id, start, last, core)`` with the bytes that their windows cover."""
+    wanted = parts.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "last", "core")).alias("parts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,36 +93,64 @@ def _sort_shards(length: int):
     return run
 
 
+def _finer(docs: DataFrame, hot: DataFrame, length: int, anchor: int) -> DataFrame:
+    """The stretches ``hot (doc_id, start, last)`` cut again, by a longer anchor."""
+    wanted = hot.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "last")).alias("parts"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, parts in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "parts"))):
+                units = byte_units(text)
+                for p in parts:
+                    s = stretches(units[p["start"] : p["last"] + length], length, anchor)
+                    columns = (np.full(len(s.first), doc_id), s.first + p["start"], s.last + p["start"], s.core, s.hull)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))],
+                        ["doc_id", "start", "last", "core", "hull"],
+                    )
+
+    rows = texts(docs).join(wanted, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "parts")
+    return rows.mapInArrow(run, "doc_id long, start int, last int, core long, hull long")
+
+
 def repeated_windows(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """``(doc_id, start, last)``: runs of starts of ``length``-byte strings that occur elsewhere."""
     found = paths(docs, length, anchor, byte_units)
-    shared = found.groupBy("core").count().filter(F.col("count") > 1).select("core")
-    stretches = staged(found.join(shared, "core"), "stretches")
-    kinds = staged(
-        stretches.groupBy("core", "hull").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"),
-            F.min(F.col("last") - F.col("start")).alias("more"),
-        ),
-        "kinds",
-    )
-    copies = stretches.join(kinds.filter(F.col("n") > 1).select("core", "hull"), ["core", "hull"]).select("doc_id", "start", "last")
-
-    surroundings = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).filter(F.col("kinds") > 1)
-    single = staged(
-        kinds.join(surroundings, "core").select(
-            "core", "kinds", "first.doc_id", "first.start", (F.col("first.start") + F.col("more")).alias("last")
-        ),
-        "surroundings",
-    )
-    pieces = _cut_out(docs, single.filter(F.col("kinds") <= SHARD_TEXTS), length)
-    sorted_out = pieces.repartition("core").sortWithinPartitions("core").mapInArrow(
-        _sort_shards(length), "doc_id long, start int, last int"
-    )
-
-    windows = staged(path_kmers(docs, single.filter(F.col("kinds") > SHARD_TEXTS), length, byte_units), "windows")
-    twice = windows.groupBy("core", "kmer").count().filter(F.col("count") > 1).select("core", "kmer")
-    hot = windows.join(twice, ["core", "kmer"]).select("doc_id", F.col("at").alias("start"), F.col("at").alias("last"))
-    return copies.unionByName(sorted_out).unionByName(hot)
+    repeats = None
+    while True:
+        shared = found.groupBy("core").count().filter(F.col("count") > 1).select("core")
+        recurring = staged(found.join(shared, "core"), "stretches")
+        kinds = staged(
+            recurring.groupBy("core", "hull").agg(
+                F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"),
+                F.min(F.col("last") - F.col("start")).alias("more"),
+            ),
+            "kinds",
+        )
+        copied = kinds.filter(F.col("n") > 1).select("core", "hull")
+        copies = recurring.join(copied, ["core", "hull"]).select("doc_id", "start", "last")
+        repeats = copies if repeats is None else repeats.unionByName(copies)
+        if anchor == length:  # a stretch is a single window, so equal ones are all copies
+            return repeats
+
+        surroundings = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).filter(F.col("kinds") > 1)
+        single = staged(
+            kinds.join(surroundings, "core").select(
+                "core", "kinds", "first.doc_id", "first.start", (F.col("first.start") + F.col("more")).alias("last")
+            ),
+            "surroundings",
+        )
+        pieces = _cut_out(docs, single.filter(F.col("kinds") <= SHARD_TEXTS), length)
+        repeats = repeats.unionByName(
+            pieces.repartition("core").sortWithinPartitions("core").mapInArrow(
+                _sort_shards(length), "doc_id long, start int, last int"
+            )
+        )
+        hot = single.filter(F.col("kinds") > SHARD_TEXTS)
+        if hot.isEmpty():
+            return repeats
+        anchor = length - (length - anchor) // 4
+        found = _finer(docs, hot, length, anchor)
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:

@@ -76,7 +76,7 @@ def test_repeated_word_runs_equal_brute_force(odd):
 
 @pytest.mark.parametrize("most_sorted", [500, 1])
 def test_repeated_bytes_equal_brute_force(odd, monkeypatch, most_sorted):
-    monkeypatch.setattr(suffix_dedup, "SHARD_TEXTS", most_sorted)  # 1: all by window hashes
+    monkeypatch.setattr(suffix_dedup, "SHARD_TEXTS", most_sorted)  # 1: all by longer anchors
     rows = {r.doc_id: (r.text or "").encode() for r in odd.select("doc_id", "text").collect()}
     counts = {}
     for raw in rows.values():
