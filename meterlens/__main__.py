@@ -1,7 +1,9 @@
 """Command line for the batch jobs.
 
-    python -m meterlens daily-reports ROOT OUT [--run-id yyyyMMdd-HHmmss]
-    python -m meterlens report JOB ROOT OUT [--run-id ...]
+    python -m meterlens land FOLDER ROOT [--snapshot yyyyMMdd]
+    python -m meterlens daily-reports ROOT OUT [--run-id yyyyMMdd-HHmmss] [--snapshot yyyyMMdd]
+    python -m meterlens report JOB ROOT OUT [--run-id ...] [--snapshot ...]
+    python -m meterlens merge {readings,meters,phases} ROOT TARGET
     python -m meterlens typed-tables ROOT OUT
     python -m meterlens cleaned-tables ROOT OUT
     python -m meterlens incremental-load ROOT TARGET [--files-per-run N]
@@ -19,6 +21,8 @@ from pyspark.sql import SparkSession
 
 from meterlens.plans import feeds, incremental, reports
 from meterlens.session import apply_recommended_conf
+from meterlens.sources import text
+from meterlens.streaming import merges
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -28,11 +32,13 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("root")
     daily.add_argument("out")
     daily.add_argument("--run-id")
+    daily.add_argument("--snapshot", help="day to report on; all days by default")
     one = sub.add_parser("report", help="write one report")
     one.add_argument("job", choices=sorted(reports.REPORTS))
     one.add_argument("root")
     one.add_argument("out")
     one.add_argument("--run-id")
+    one.add_argument("--snapshot", help="day to report on; all days by default")
     typed = sub.add_parser("typed-tables", help="write typed feeds and the quarantine")
     typed.add_argument("root")
     typed.add_argument("out")
@@ -43,15 +49,23 @@ def main(argv: list[str] | None = None) -> int:
     inc.add_argument("root")
     inc.add_argument("target")
     inc.add_argument("--files-per-run", type=int, default=None)
+    land = sub.add_parser("land", help="add a folder of raw feed files to the landing tables")
+    land.add_argument("folder")
+    land.add_argument("root")
+    land.add_argument("--snapshot", default="*")
+    merge = sub.add_parser("merge", help="merge newly landed files into a keyed table")
+    merge.add_argument("table", choices=sorted(merges.MERGES))
+    merge.add_argument("root")
+    merge.add_argument("target")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"meterlens {args.command}").getOrCreate()
     apply_recommended_conf(spark)
     if args.command == "daily-reports":
-        for job, path in reports.run_daily_reports(spark, args.root, args.out, args.run_id).items():
+        for job, path in reports.run_daily_reports(spark, args.root, args.out, args.run_id, args.snapshot).items():
             print(f"{job}\t{path}")
     elif args.command == "report":
-        print(reports.run_report(spark, args.root, args.job, args.out, args.run_id))
+        print(reports.run_report(spark, args.root, args.job, args.out, args.run_id, args.snapshot))
     elif args.command == "typed-tables":
         for name, path in feeds.write_typed_tables(spark, args.root, args.out).items():
             print(f"{name}\t{path}")
@@ -59,6 +73,10 @@ def main(argv: list[str] | None = None) -> int:
         feeds.write_cleaned_tables(spark, args.root, args.out)
     elif args.command == "incremental-load":
         print(incremental.load_new_files(spark, args.root, args.target, args.files_per_run))
+    elif args.command == "land":
+        text.land_folder(spark, args.folder, args.root, args.snapshot)
+    elif args.command == "merge":
+        merges.MERGES[args.table](spark, args.root, args.target)
     return 0
 
 

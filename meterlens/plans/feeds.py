@@ -32,10 +32,12 @@ def parsed(
     feed: str,
     layouts: tuple[str, ...] | None = None,
     with_file_time: bool = False,
+    snapshot: str | None = None,
 ) -> DataFrame:
-    """Classified lines of one feed (valid and invalid) from its exact layout."""
+    """Classified lines of one feed (valid and invalid) from its exact layout, of one snapshot
+    when it is given."""
     lines = landing.feed_lines(
-        spark, root, feed, layouts or FEED_LAYOUTS[feed], with_file_time=with_file_time
+        spark, root, feed, layouts or FEED_LAYOUTS[feed], with_file_time=with_file_time, snapshot=snapshot
     )
     return parse.classify(lines, feed)
 

@@ -477,45 +477,38 @@ def shortest_relay_distance(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def repeater_centrality(spark: SparkSession, root: str) -> DataFrame:
-    """Per snapshot: an importance score for every id that relays for others, the traffic
-    that would be cut off if it failed: valid current readings of the meters whose routes
-    pass through it, with the dependent meters and lines, its share of the snapshot's
-    readings, and its rank (1 = most traffic).
+# Devices that were never given an id of their own report one whose digits are all zero.
+UNPROGRAMMED = "^[A-Za-z]*0+$"
 
-    Readings are counted per meter first, so a busy meter adds one row to the join."""
-    routes = snapshot_routes(spark, root)
-    links = relay_links(routes)
-    per_meter = (
-        valid_feed(spark, root, "current")
-        .groupBy("snapshot", "meter_id")
-        .agg(F.count(F.lit(1)).alias("_r"))
-    )
-    dependents = links.select("snapshot", "repeater_id", "meter_id").distinct()
-    traffic = dependents.join(per_meter, ["snapshot", "meter_id"], "left").groupBy(
-        "snapshot", "repeater_id"
-    ).agg(
+
+def repeater_centrality(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: every id that relays for other meters, ranked by the traffic that its
+    failure would cut off (1 = most): the valid current readings of meters whose routes all pass
+    through it. Meters with a route around it stay connected and don't count. Ids shared by
+    unprogrammed devices are left out, because their readings can't be told apart."""
+    routes = snapshot_routes(spark, root).filter(~F.col("meter_id").rlike(UNPROGRAMMED))
+    readings = valid_feed(spark, root, "current").filter(~F.col("meter_id").rlike(UNPROGRAMMED))
+    meter = ["snapshot", "meter_id"]
+    own = routes.groupBy(*meter).agg(F.count(F.lit(1)).alias("_routes"))
+    sent = readings.groupBy(*meter).agg(F.count(F.lit(1)).alias("_readings"))
+    via = relay_links(routes).filter("repeater_id <> meter_id").groupBy(*meter, "repeater_id").agg(
+        F.count(F.lit(1)).alias("_via")
+    )
+    cut = F.col("_via") == F.col("_routes")
+    scored = via.join(own, meter).join(sent, meter, "left").groupBy("snapshot", "repeater_id").agg(
         F.count(F.lit(1)).alias("dependent_meters"),
-        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("dependent_readings"),
+        F.count_if(cut).alias("cut_off_meters"),
+        F.coalesce(F.sum(F.when(cut, F.col("_readings"))), F.lit(0)).alias("cut_off_readings"),
     )
-    lines = links.groupBy("snapshot", "repeater_id").agg(F.count(F.lit(1)).alias("dependent_lines"))
-    totals = per_meter.groupBy("snapshot").agg(F.sum("_r").alias("_all"))
-    scored = traffic.join(lines, ["snapshot", "repeater_id"]).join(totals, "snapshot", "left")
-    ranked = M.rank_by_value(scored, ["snapshot"], "dependent_readings")
+    total = sent.groupBy("snapshot").agg(F.sum("_readings").alias("_all"))
+    ranked = M.rank_by_value(scored, ["snapshot"], "cut_off_readings").join(total, "snapshot", "left")
     return ranked.select(
-        "snapshot",
-        "repeater_id",
-        "dependent_meters",
-        "dependent_lines",
-        "dependent_readings",
-        F.when(F.col("_all") > 0, F.col("dependent_readings") / F.col("_all")).alias(
-            "traffic_share"
-        ),
+        "snapshot", "repeater_id", "dependent_meters", "cut_off_meters", "cut_off_readings",
+        (F.col("cut_off_readings") / F.col("_all")).alias("traffic_share"),
         F.col("rank").cast("int").alias("rank"),
     )
 
 
-
 def route_hop_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot and hop count (ids after the meter): valid route lines, distinct meters
     and the share of the snapshot's lines, to follow the relay depth of the network."""

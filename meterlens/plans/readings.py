@@ -289,51 +289,6 @@ def stratified_reading_sample(
     )
 
 
-# Sort key of a reading version: the later-landed line wins.
-_VERSION = ["file_time", "source_file", "line_no"]
-_KEY = ["meter_id", "read_time", "channel"]
-
-
-def _reduce_versions(versions: DataFrame) -> DataFrame:
-    winner = F.max_by(
-        F.struct("score", "snapshot", "source_file", "line_no", "file_time"),
-        F.struct(*_VERSION),
-    )
-    return versions.groupBy(*_KEY).agg(
-        winner.alias("_w"), F.sum("n_versions").cast("bigint").alias("n_versions")
-    ).select(
-        *_KEY,
-        "_w.score",
-        "_w.snapshot",
-        "_w.source_file",
-        "_w.line_no",
-        "_w.file_time",
-        "n_versions",
-    )
-
-
-def _as_versions(readings: DataFrame) -> DataFrame:
-    return readings.select(
-        *_KEY, "score", "snapshot", "source_file", "line_no", "file_time",
-        F.lit(1).cast("bigint").alias("n_versions"),
-    )
-
-
-def merge_reading_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merges a batch of valid readings (with file_time) into the keyed reading table: per
-    (meter_id, read_time, channel) the greatest (file_time, source_file, line_no) wins and
-    versions add up. The merge is associative, so any split into batches gives the same
-    table."""
-    return _reduce_versions(table.unionByName(_as_versions(batch)))
-
-
-def reading_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed reading table after merging every valid reading: one row per meter,
-    reading time (as written) and channel, holding the latest-landed version."""
-    merged = _reduce_versions(_as_versions(_readings(spark, root, with_file_time=True)))
-    return merged.drop("file_time")
-
-
 # --- reference SQL ------------------------------------------------------------------------
 # DuckDB statements over meterlens.plans.feeds.FEED_CTES_SQL; tests compare the queries
 # above with them.
@@ -383,13 +338,6 @@ BAND_FORMAT_COMPARISON_SQL = with_feeds(
     "coalesce(l.n, 0) / (SELECT sum(n) FROM l), coalesce(c.n, 0) / (SELECT sum(n) FROM c) "
     "FROM l FULL JOIN c USING (band)"
 )
-READING_UPSERT_SQL = with_feeds(
-    "x AS (SELECT 1) SELECT meter_id, read_time, channel, "
-    "arg_max(score, (file_time, source_file, line_no)), "
-    "arg_max(snapshot, (file_time, source_file, line_no)), "
-    "arg_max(source_file, (file_time, source_file, line_no)), "
-    "arg_max(line_no, (file_time, source_file, line_no)), count(*) FROM current_v GROUP BY ALL"
-)
 
 
 def approx_chatty_meters(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:

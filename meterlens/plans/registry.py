@@ -79,12 +79,6 @@ def registry_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def meter_phase_history(spark: SparkSession, root: str) -> DataFrame:
-    """Each meter's phase over the snapshots where it has a record, one row per unbroken run
-    of equal phase; is_current marks the run holding its latest snapshot."""
-    return phase_runs(M.meter_phase(registry(spark, root)))
-
-
 def phase_runs(phases: DataFrame) -> DataFrame:
     """Runs of equal phase over each meter's (snapshot, phase) rows. The windows span one
     meter's snapshots."""
@@ -111,81 +105,6 @@ def phase_runs(phases: DataFrame) -> DataFrame:
     )
 
 
-def merge_phase_history(history: DataFrame, snapshot_phases: DataFrame) -> DataFrame:
-    """Merges the meter phases of later snapshots into a phase history table.
-
-    Only a meter's current run can extend; closed runs are kept as they are, so the work
-    touches the current run and the new snapshots, not the whole history.
-    """
-    closed = history.filter(~F.col("is_current")).drop("is_current")
-    current = history.filter(F.col("is_current"))
-    # The current run's endpoints stand in for all its snapshots.
-    open_rows = current.select(
-        "meter_id", F.col("valid_from").alias("snapshot"), "phase"
-    ).unionByName(current.select("meter_id", F.col("valid_to").alias("snapshot"), "phase"))
-    rebuilt = phase_runs(open_rows.unionByName(snapshot_phases.select("meter_id", "snapshot", "phase")).distinct())
-    rebuilt_closed = rebuilt.filter(~F.col("is_current")).drop("is_current")
-    rebuilt_current = rebuilt.filter(F.col("is_current")).drop("is_current")
-    all_closed = closed.unionByName(rebuilt_closed).withColumn("is_current", F.lit(False))
-    return all_closed.unionByName(rebuilt_current.withColumn("is_current", F.lit(True)))
-
-
-def meter_master_summary(records: DataFrame) -> DataFrame:
-    """Per meter: the record of its latest snapshot (greatest source_file, line_no within
-    it), first and last snapshot with a valid record, and the number of such snapshots."""
-    best = F.max_by(
-        F.struct("phase", "model", "installed", "concentrator"),
-        F.struct("snapshot", "source_file", "line_no"),
-    )
-    return records.groupBy("meter_id").agg(
-        best.alias("_r"),
-        F.min("snapshot").alias("first_snapshot"),
-        F.max("snapshot").alias("last_snapshot"),
-        F.countDistinct("snapshot").cast("int").alias("n_snapshots"),
-    ).select(
-        "meter_id",
-        "_r.phase",
-        "_r.model",
-        "_r.installed",
-        "_r.concentrator",
-        "first_snapshot",
-        "last_snapshot",
-        "n_snapshots",
-    )
-
-
-def merge_meter_master(master: DataFrame, records: DataFrame) -> DataFrame:
-    """Merges valid registry records of snapshots not yet in the master table: new meters
-    are inserted, meters seen again take the record of their latest snapshot, and
-    snapshot counts add up. Meters absent from the new snapshots keep their row."""
-    update = meter_master_summary(records)
-    both = master.unionByName(update)
-    newer = F.max_by(
-        F.struct("phase", "model", "installed", "concentrator"), F.col("last_snapshot")
-    )
-    return both.groupBy("meter_id").agg(
-        newer.alias("_r"),
-        F.min("first_snapshot").alias("first_snapshot"),
-        F.max("last_snapshot").alias("last_snapshot"),
-        F.sum("n_snapshots").cast("int").alias("n_snapshots"),
-    ).select(
-        "meter_id",
-        "_r.phase",
-        "_r.model",
-        "_r.installed",
-        "_r.concentrator",
-        "first_snapshot",
-        "last_snapshot",
-        "n_snapshots",
-    )
-
-
-def meter_master_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The meter master table: one current record per meter, as merging every registry
-    snapshot in date order leaves it."""
-    return meter_master_summary(registry(spark, root))
-
-
 def silent_registered_meters(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot: registered meters with no valid current reading in that snapshot, with
     the number of consecutive earlier snapshots (ending just before it) in which they were
@@ -216,12 +135,12 @@ def silent_registered_meters(spark: SparkSession, root: str) -> DataFrame:
 # DuckDB statements over meterlens.plans.feeds.FEED_CTES_SQL; tests compare the queries
 # above with them.
 
-_PHASE = (
+PHASE_CTE_SQL = (
     "ph AS (SELECT snapshot, meter_id, arg_max(phase, (source_file, line_no)) AS phase "
     "       FROM registry_v GROUP BY ALL) "
 )
 DISTINCT_METERS_BY_PHASE_SQL = with_feeds(
-    _PHASE + ", rc AS (SELECT snapshot, phase, count(*) AS n FROM registry_v GROUP BY ALL), "
+    PHASE_CTE_SQL + ", rc AS (SELECT snapshot, phase, count(*) AS n FROM registry_v GROUP BY ALL), "
     "mc AS (SELECT snapshot, phase, count(*) AS m FROM ph GROUP BY ALL) "
     "SELECT rc.snapshot, rc.phase, coalesce(m, 0), n FROM rc LEFT JOIN mc "
     "ON rc.snapshot = mc.snapshot AND rc.phase = mc.phase"
@@ -231,7 +150,7 @@ REGISTRY_CONFLICTS_SQL = with_feeds(
     "count(DISTINCT phase) > 1 FROM registry_v GROUP BY ALL HAVING count(*) >= 2"
 )
 REGISTRY_CHANGES_SQL = with_feeds(
-    _PHASE + ", sn AS (SELECT snapshot, lag(snapshot) OVER (ORDER BY snapshot) AS prev "
+    PHASE_CTE_SQL + ", sn AS (SELECT snapshot, lag(snapshot) OVER (ORDER BY snapshot) AS prev "
     "              FROM (SELECT DISTINCT snapshot FROM registry_c)), "
     "cur AS (SELECT ph.* FROM ph JOIN sn USING (snapshot) WHERE prev IS NOT NULL), "
     "old AS (SELECT sn.snapshot, ph.meter_id, ph.phase FROM sn JOIN ph ON ph.snapshot = sn.prev) "
@@ -241,25 +160,8 @@ REGISTRY_CHANGES_SQL = with_feeds(
     "ON c.snapshot = o.snapshot AND c.meter_id = o.meter_id "
     "WHERE c.meter_id IS NULL OR o.meter_id IS NULL OR c.phase <> o.phase"
 )
-METER_PHASE_HISTORY_SQL = with_feeds(
-    _PHASE + ", g AS (SELECT *, sum(CASE WHEN p IS DISTINCT FROM phase THEN 1 ELSE 0 END) "
-    "  OVER (PARTITION BY meter_id ORDER BY snapshot) AS run FROM "
-    "  (SELECT *, lag(phase) OVER (PARTITION BY meter_id ORDER BY snapshot) AS p FROM ph)), "
-    "r AS (SELECT meter_id, run, any_value(phase) AS phase, min(snapshot) AS vf, "
-    "      max(snapshot) AS vt FROM g GROUP BY ALL) "
-    "SELECT meter_id, phase, vf, vt, vt = max(vt) OVER (PARTITION BY meter_id) FROM r"
-)
-METER_MASTER_UPSERT_SQL = with_feeds(
-    "x AS (SELECT 1) SELECT meter_id, "
-    "arg_max(phase, (snapshot, source_file, line_no)), "
-    "arg_max(f[2], (snapshot, source_file, line_no)), "
-    "arg_max(f[3], (snapshot, source_file, line_no)), "
-    "arg_max(f[5], (snapshot, source_file, line_no)), "
-    "min(snapshot), max(snapshot), CAST(count(DISTINCT snapshot) AS INTEGER) "
-    "FROM registry_v GROUP BY meter_id"
-)
 SILENT_REGISTERED_METERS_SQL = with_feeds(
-    _PHASE + ", sn AS (SELECT snapshot, row_number() OVER (ORDER BY snapshot) AS i FROM "
+    PHASE_CTE_SQL + ", sn AS (SELECT snapshot, row_number() OVER (ORDER BY snapshot) AS i FROM "
     "  (SELECT snapshot FROM registry_c UNION SELECT snapshot FROM current_c)), "
     "s AS (SELECT ph.*, sn.i FROM ph JOIN sn USING (snapshot) WHERE NOT EXISTS "
     "  (SELECT 1 FROM current_v c WHERE c.snapshot = ph.snapshot AND c.meter_id = ph.meter_id)), "

@@ -221,14 +221,15 @@ class Feeds:
     """Classified feeds for the reports, each built once and shared by every report that
     reads it."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None):
+        self.spark, self.root, self.snapshot = spark, root, snapshot
         self._cache: dict[tuple, DataFrame] = {}
 
     def get(self, feed: str, layouts: tuple[str, ...]) -> DataFrame:
         key = (feed, layouts)
         if key not in self._cache:
-            self._cache[key] = parsed(self.spark, self.root, feed, layouts)
+            day = self.snapshot if layouts == SNAP else None  # flat folders hold no days
+            self._cache[key] = parsed(self.spark, self.root, feed, layouts, snapshot=day)
         return self._cache[key]
 
     def stage(self, folder: str) -> None:
@@ -274,10 +275,10 @@ REPORTS: dict[str, tuple[Callable[[Feeds], DataFrame], bool]] = {
 }
 
 
-def report_rows(spark: SparkSession, root: str, job: str) -> DataFrame:
-    """A report with its internal ordering columns."""
+def report_rows(spark: SparkSession, root: str, job: str, snapshot: str | None = None) -> DataFrame:
+    """A report with its internal ordering columns, of one snapshot when it is given."""
     build, _ = REPORTS[job]
-    return build(Feeds(spark, root))
+    return build(Feeds(spark, root, snapshot))
 
 
 def _public(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -327,10 +328,12 @@ def vulnerability_impact_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_report(
-    spark: SparkSession, root: str, job: str, out_root: str, run_id: str | None = None
+    spark: SparkSession, root: str, job: str, out_root: str, run_id: str | None = None,
+    snapshot: str | None = None,
 ) -> str:
-    """Writes one report to ``<out_root>/<job>_<run_id>`` and returns the folder."""
-    return sinks.write_timestamped_run(report_rows(spark, root, job), out_root, job, run_id)
+    """Writes one report to ``<out_root>/<job>_<run_id>`` and returns the folder. ``snapshot``
+    (yyyyMMdd) limits it to one day; flat feeds hold no days and are read whole."""
+    return sinks.write_timestamped_run(report_rows(spark, root, job, snapshot), out_root, job, run_id)
 
 
 def _batch_rows(feeds: Feeds) -> DataFrame:
@@ -358,16 +361,18 @@ def daily_report_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_daily_reports(
-    spark: SparkSession, root: str, out_root: str, run_id: str | None = None
+    spark: SparkSession, root: str, out_root: str, run_id: str | None = None,
+    snapshot: str | None = None,
 ) -> dict[str, str]:
-    """Writes all eight reports, one folder per job with a shared run id.
+    """Writes all eight reports, one folder per job with a shared run id; of one day's snapshot
+    when it is given.
 
     Each feed is classified once and staged as a Parquet table in the shared checkpoint
     folder; the reports read the staged tables, so a lost executor costs a re-read, not a
     re-parse. A failing report leaves no folder of its own. The staging folder, created by
     this run, is removed at the end."""
     run_id = run_id or sinks.utc_run_id()
-    feeds = Feeds(spark, root)
+    feeds = Feeds(spark, root, snapshot)
     for build, _ in REPORTS.values():
         build(feeds)
     staging = job_folder(spark, "daily_reports", f"{run_id}-{uuid.uuid4().hex[:8]}")

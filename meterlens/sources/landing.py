@@ -66,10 +66,14 @@ def feed_lines(
     feed: str,
     layouts: tuple[str, ...] = ("snapshot",),
     with_file_time: bool = False,
+    snapshot: str | None = None,
 ) -> DataFrame:
-    """Reads a feed's landing table and keeps the exact-layout lines, once each."""
-    spec = L.layout(feed)
-    return select_feed(read_landing(spark, root, spec.table), feed, layouts, with_file_time)
+    """Reads a feed's landing table and keeps the exact-layout lines, once each; with
+    ``snapshot``, only those of that day, which the scan skips to where files allow it."""
+    lines = read_landing(spark, root, L.layout(feed).table)
+    if snapshot:
+        lines = lines.filter(F.col("source_file").startswith(f"{snapshot}/"))
+    return select_feed(lines, feed, layouts, with_file_time)
 
 
 def tagged_files(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -35,12 +35,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def publish(spark: SparkSession, staged: str, final: str) -> None:
     """Renames a staged folder into place; fails if the target exists."""
     fs, src = _fs(spark, staged)
     _, dst = _fs(spark, final)
     if fs.exists(dst):
-        raise FileExistsError(f"report folder already exists: {final}")
+        raise FileExistsError(f"folder already exists: {final}")
     if not fs.rename(src, dst):
         raise OSError(f"could not move {staged} to {final}")
 

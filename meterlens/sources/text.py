@@ -9,10 +9,13 @@ landing-table columns that a scan can know: ``source_file`` relative to the feed
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.sources import layout as L
+from meterlens.sources.landing import table_path
 
 # Trailing part of a scanned path that is relative to the feed root.
 _SNAPSHOT_TAIL = r"([0-9]{8}/[^/]+/[^/]+/[^/]+/[^/]+/[^/]+)\z"
@@ -37,3 +40,35 @@ def scan_flat(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Lines of one feed from its flat folder. Columns: source_file, line, snapshot (NULL)."""
     df = _scan(spark, L.flat_glob(root, feed), _FLAT_TAIL)
     return df.withColumn("snapshot", F.lit(None).cast("string"))
+
+
+def landing_rows(spark: SparkSession, root: str, feed: str, snapshot: str = "*") -> DataFrame:
+    """A feed's raw files as rows of its landing table: source_file, line_no (from 1), line and
+    file_time. Each file is read whole, by one task, to number its lines; tasks share the files."""
+    spec = L.layout(feed)
+    scans = [(L.snapshot_glob(root, feed, snapshot), _SNAPSHOT_TAIL)] if spec.snapshot_glob else []
+    scans += [(L.flat_glob(root, feed), _FLAT_TAIL)] if spec.flat_glob else []
+    frames = []
+    for glob, tail in scans:
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(glob)
+        found = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop)
+        if not found:
+            continue
+        files = spark.read.text(glob, wholetext=True).filter("value <> ''").select(
+            F.regexp_extract("_metadata.file_path", tail, 1).alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("file_time"),
+            F.split(F.regexp_replace("value", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n").alias("lines"),
+        )
+        frames.append(files.select("source_file", "file_time", F.posexplode("lines").alias("pos", "line")))
+    if not frames:
+        raise FileNotFoundError(f"no {feed} files below {root}")
+    return reduce(DataFrame.unionByName, frames).select(
+        "source_file", (F.col("pos") + 1).alias("line_no"), "line", "file_time"
+    )
+
+
+def land_folder(spark: SparkSession, root: str, out_root: str, snapshot: str = "*") -> None:
+    """Adds the files of all four feeds below ``root`` to the landing tables in ``out_root``.
+    Landing a file again does no harm, because jobs count each of its lines once."""
+    for feed in L.FEED_ORDER:
+        landing_rows(spark, root, feed, snapshot).write.mode("append").parquet(table_path(out_root, L.layout(feed).table))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlens.operators import graph
 from meterlens.plans import network, readings
+from tests.landing import lines_of, write_tables
 
 
 def _brute_components(edges):
@@ -129,22 +130,40 @@ def test_stratified_sample_sizes_and_repeatability(spark, small):
 
 
 def test_repeater_centrality_matches_brute_force(spark, small):
-    routes = [(r.snapshot, list(r.nodes)) for r in network.snapshot_routes(spark, small).select("snapshot", "nodes").collect()]
+    shared = "0" * 10
+    routes = [
+        (r.snapshot, list(r.nodes))
+        for r in network.snapshot_routes(spark, small).select("snapshot", "nodes").collect()
+        if not r.nodes[0].endswith(shared)
+    ]
     per_meter = collections.Counter(
         (r.snapshot, r.meter_id) for r in readings._readings(spark, small).select("snapshot", "meter_id").collect()
     )
-    meters, lines = collections.defaultdict(set), collections.Counter()
-    for s, ns in routes:
-        for rid in set(ns[1:]):
-            meters[(s, rid)].add(ns[0])
-            lines[(s, rid)] += 1
-    traffic = {k: sum(per_meter[(k[0], m)] for m in v) for k, v in meters.items()}
+    common, meters = {}, collections.defaultdict(set)
+    for s, (m, *relays) in routes:
+        common[(s, m)] = common.get((s, m), set(relays)) & set(relays)
+        for r in set(relays) - {m}:
+            meters[(s, r)].add(m)
+    cut = {(s, r): {m for m in ms if r in common[(s, m)]} for (s, r), ms in meters.items()}
+    traffic = {(s, r): sum(per_meter[(s, m)] for m in ms) for (s, r), ms in cut.items()}
     got = {(r.snapshot, r.repeater_id): r for r in network.repeater_centrality(spark, small).collect()}
     assert set(got) == set(meters)
     for k, r in got.items():
-        assert (r.dependent_meters, r.dependent_lines, r.dependent_readings) == (
-            len(meters[k]), lines[k], traffic[k],
-        )
-        assert r.rank == 1 + sum(
-            1 for k2, t in traffic.items() if k2[0] == k[0] and t > traffic[k]
-        )
+        assert (r.dependent_meters, r.cut_off_meters, r.cut_off_readings) == (len(meters[k]), len(cut[k]), traffic[k])
+        assert r.rank == 1 + sum(1 for k2, t in traffic.items() if k2[0] == k[0] and t > traffic[k])
+
+
+def test_backup_routes_and_unprogrammed_devices_do_not_raise_centrality(spark, tmp_path):
+    """Made-up network: A and B hang on R1 alone, C can go through R1 or R2, and R3 serves only an
+    unprogrammed device, whose shared id sends most readings."""
+    a, b, c, r1, r2, r3 = (f"MTR{i:010d}" for i in range(1, 7))
+    shared = "MTR" + "0" * 10
+    folder = "20250101/z/s/f/c"
+    routes = [f"{a};{r1}", f"{b};{a};{r1}", f"{c};{r1}", f"{c};{r2}", f"{shared};{r3}"]
+    sent = [a] * 2 + [b] + [c] * 5 + [shared] * 50
+    root = write_tables(spark, str(tmp_path), {
+        "route_lines": lines_of(f"{folder}/ROU00001.CFG", routes),
+        "reading_lines": lines_of(f"{folder}/COM00001.NEW", [f"{m};202501010000;1;090" for m in sent]),
+    })
+    got = {r.repeater_id: (r.rank, r.cut_off_meters, r.cut_off_readings) for r in network.repeater_centrality(spark, root).collect()}
+    assert got == {r1: (1, 2, 3), a: (2, 1, 1), r2: (3, 0, 0)}

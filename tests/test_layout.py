@@ -2,9 +2,10 @@
 
 import os
 
-from meterlens.plans import feeds
+from meterlens.plans import feeds, reports
 from meterlens.sources import text
-from tests.landing import lines_of, write_tables
+from tests.compare import normalise
+from tests.landing import TABLES, lines_of, write_tables
 
 REAL = "20180128/a/b/c/d/ROU00001.CFG"
 DECOYS = [
@@ -54,3 +55,33 @@ def test_text_scans_read_exact_layout(spark, tmp_path):
     assert {r.snapshot for r in snap} == {"20180128"}
     flat = text.scan_flat(spark, str(base), "routes").collect()
     assert [(r.source_file, r.line) for r in flat] == [("ROU/DC1.CFG", "MTR0000000004")]
+
+
+def test_landed_folder_gives_the_same_report_as_its_tables(spark, small, tmp_path):
+    """Files written out from the landing tables are landed again, with numbered lines."""
+    tables = {}
+    for table in TABLES:
+        rows = spark.read.parquet(f"{small}/{table}.parquet").dropDuplicates(["source_file", "line_no"]).collect()
+        for r in rows:
+            tables.setdefault(table, {}).setdefault(r.source_file, {})[r.line_no] = r.line or ""
+        for path, lines in tables[table].items():
+            target = tmp_path / "feeds" / path
+            os.makedirs(target.parent, exist_ok=True)
+            target.write_bytes("".join(f"{lines.get(i, '')}\r\n" for i in range(1, max(lines) + 1)).encode())
+    text.land_folder(spark, str(tmp_path / "feeds"), str(tmp_path / "landing"))
+    counted = ["phase_report", "impact_report", "current_band_report", "legacy_band_report"]
+    for job in counted:
+        got, want = (
+            normalise(getattr(reports, job)(spark, root).filter("section <> 'rejects'").collect())
+            for root in (str(tmp_path / "landing"), small)
+        )
+        assert got == want, job
+
+
+def test_report_of_one_snapshot(spark, small):
+    full = reports.report_rows(spark, small, "current_score_impact_report")
+    day = full.agg({"snapshot": "max"}).first()[0]
+    one = reports.report_rows(spark, small, "current_score_impact_report", day)
+    assert normalise(one.collect()) == normalise(full.filter(full.snapshot == day).collect())
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert f"StringStartsWith(source_file,{day}/)" in plan

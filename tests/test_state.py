@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meterlens.plans import feeds, incremental, readings, registry
+from meterlens.plans import feeds, incremental
 from meterlens.streaming import jobs as streaming
+from meterlens.streaming import merges
 from tests.compare import normalise
-from tests.landing import TABLES
+from tests.landing import TABLES, write_tables
 
 
 def test_stream_restart_does_not_double_count(spark, small, tmp_path):
@@ -65,30 +66,25 @@ def test_uncommitted_run_is_invisible(spark, small, tmp_path):
     assert incremental.committed_readings(spark, target).count() == committed
 
 
-def test_meter_master_merged_per_snapshot_equals_all_at_once(spark, small):
-    records = feeds.valid_feed(spark, small, "registry")
-    snapshots = sorted(r.snapshot for r in records.select("snapshot").distinct().collect())
-    master = registry.meter_master_summary(records.filter(F.col("snapshot") == snapshots[0]))
-    for s in snapshots[1:]:
-        master = registry.merge_meter_master(master, records.filter(F.col("snapshot") == s))
-        master = master.checkpoint(eager=True)
-    assert normalise(master.collect()) == normalise(registry.meter_master_upsert(spark, small).collect())
+def _land(spark, small, root, table, files, mode="append"):
+    lines = spark.read.parquet(f"{small}/{table}.parquet").filter(F.col("source_file").isin(files))
+    lines.coalesce(1).write.mode(mode).parquet(f"{root}/{table}.parquet")
 
 
-def test_phase_history_merged_per_snapshot_equals_all_at_once(spark, small):
-    from meterlens.operators import metrics as M
+@pytest.mark.parametrize("job", ["reading_upsert", "meter_master_upsert", "meter_phase_history"])
+def test_merged_tables_are_the_same_for_any_batches(spark, small, tmp_path, job):
+    """Files land in three runs, out of date order, with a reload in the second run and nothing
+    new in the last one."""
+    run, root, folder = getattr(merges, job), str(tmp_path / "landing"), str(tmp_path / "job")
+    table = "reading_lines" if job == "reading_upsert" else "registry_lines"
+    files = sorted(r[0] for r in spark.read.parquet(f"{small}/{table}.parquet").select("source_file").distinct().collect())
+    for batch in (files[1::3], files[::3] + files[1:2], files[2::3]):
+        _land(spark, small, root, table, batch)
+        run(spark, root, folder)
+    expected = normalise(run(spark, small, str(tmp_path / "at-once")).collect())
+    assert expected and normalise(run(spark, root, folder).collect()) == expected
 
-    phases = M.meter_phase(feeds.valid_feed(spark, small, "registry")).cache()
-    snapshots = sorted(r.snapshot for r in phases.select("snapshot").distinct().collect())
-    history = registry.phase_runs(phases.filter(F.col("snapshot") == snapshots[0]))
-    for s in snapshots[1:]:
-        history = registry.merge_phase_history(history, phases.filter(F.col("snapshot") == s)).checkpoint(eager=True)
-    assert normalise(history.collect()) == normalise(registry.meter_phase_history(spark, small).collect())
 
-
-def test_reading_upsert_is_the_same_for_any_batches(spark, small):
-    batch = feeds.valid_feed(spark, small, "current", with_file_time=True).cache()
-    files = sorted(r.source_file for r in batch.select("source_file").distinct().collect())
-    table = readings._reduce_versions(readings._as_versions(batch.filter(F.col("source_file").isin(files[::2]))))
-    table = readings.merge_reading_batch(table, batch.filter(~F.col("source_file").isin(files[::2])))
-    assert normalise(table.drop("file_time").collect()) == normalise(readings.reading_upsert(spark, small).collect())
+def test_merging_before_anything_valid_has_landed(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path / "landing"), {})
+    assert merges.meter_master_upsert(spark, root, str(tmp_path / "job")).collect() == []
