@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -142,16 +142,28 @@ def _items(rows: list, idf: np.ndarray, space: np.ndarray) -> list[Item]:
     return items
 
 
-def common_subsequence(places: dict[str, int], n: int, words: list[str]) -> int:
-    """Length of the longest common subsequence of ``words`` and the ``n`` words whose positions
-    ``places`` has as bits; each word takes a few operations on an ``n``-bit number."""
+def common_subsequence(places: dict[str, int], n: int, words: list[str]) -> list[str]:
+    """The longest common subsequence of ``words`` and the ``n`` words whose positions ``places``
+    has as bits; each word takes a few operations on an ``n``-bit number."""
     full = (1 << n) - 1
     rest = full  # a zero bit for each step of the subsequence
+    steps = [(full, "")]
     for word in words:
         if match := places.get(word):
             both = rest & match
             rest = (rest + both | rest - both) & full
-    return n - rest.bit_count()
+            steps.append((rest, word))
+    common, bit = [], 1 << n - 1
+    at = len(steps) - 1
+    while at and bit:
+        if steps[at][0] & bit:  # the item's word at this bit is not in the subsequence
+            bit >>= 1
+            continue
+        if steps[at - 1][0] & bit:
+            common.append(steps[at][1])
+            bit >>= 1
+        at -= 1
+    return common[::-1]
 
 
 class Search:
@@ -186,22 +198,44 @@ class Search:
 
     def _compare(self, item: Item, words: list[str], places: list[int], need: int) -> Iterator[tuple[float, float]]:
         """``(share, cosine)`` of each passage that passes all checks."""
-        n, first, done = len(item.words), 0, -1
-        for last, at in enumerate(places):
-            while at - places[first] > 1.5 * n:
-                first += 1
-            if last - first + 1 < need or places[first] <= done or len({words[p] for p in places[first : last + 1]}) < need:
-                continue
-            begin = max(0, at - 2 * n)
-            passage = words[begin : places[first] + 2 * n]
-            done = at
-            share = common_subsequence(item.places, n, passage) / n
-            if share < MIN_SUBSEQUENCE:
-                continue
-            ids = _hashed(words[places[first] : places[first] + n])
-            cosine = float(_unit(self.idf[ids] @ self.space[ids]) @ item.vector)
-            if cosine >= MIN_COSINE:
-                yield share, cosine
+        n = len(item.words)
+        passages = list(_surroundings(words, places, need, n))
+        at = 0
+        while at < len(passages):
+            # The subsequence of a longer stretch is never shorter, so one look can rule out many passages.
+            end = at + 1
+            while end < len(passages) and passages[end][1] - passages[at][0] <= 6 * n:
+                end += 1
+            stretch = words[passages[at][0] : passages[end - 1][1]]
+            if len(common_subsequence(item.places, n, stretch)) >= MIN_SUBSEQUENCE * n:
+                for begin, stop in passages[at:end]:
+                    common = common_subsequence(item.places, n, words[begin:stop])
+                    if len(common) < MIN_SUBSEQUENCE * n:
+                        continue
+                    ids = _hashed(common)
+                    cosine = float(_unit(self.idf[ids] @ self.space[ids]) @ item.vector)
+                    if cosine >= MIN_COSINE:
+                        yield len(common) / n, cosine
+            at = end
+
+
+def _surroundings(words: list[str], places: list[int], need: int, n: int) -> Iterator[tuple[int, int]]:
+    """Begin and end of the passage around each answer word that ``need`` different ones, itself
+    among them, follow within 1.5 ``n`` words; ``places`` has the answer words' positions."""
+    inside: Counter[str] = Counter()
+    end = 0
+    for first in places:
+        while len(inside) < need and end < len(places):
+            inside[words[places[end]]] += 1
+            end += 1
+        if len(inside) < need:
+            return
+        last = places[end - 1]
+        if last - first <= 1.5 * n:
+            yield max(0, last - 2 * n), first + 2 * n
+        inside[words[first]] -= 1
+        if not inside[words[first]]:
+            del inside[words[first]]
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
