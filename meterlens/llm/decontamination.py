@@ -25,9 +25,10 @@ from meterlens.llm.corpus import read_table, staged, texts
 FEATURES = 1 << 16  # hashed words
 DIMENSIONS = 32
 POWER_ROUNDS = 2
-FIT_DOCUMENTS = 4000  # documents whose passages fit the latent space; all documents are searched
-FIT_TASKS = 4
 PASSAGE_WORDS = 48
+TEXTS_PER_ROW = 1000  # texts whose passages are multiplied at once
+SPLITS_PER_TASK = 64
+BLOCKS = 64  # of features, whose sums are spread over the tasks
 ITEMS_PER_PASS = 5000  # benchmark items searched in one pass over the documents
 
 MIN_COSINE = 0.3
@@ -77,38 +78,87 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return total[:-1], int(total[-1])
 
 
-def _passages(text: str, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Features and unit-length TF-IDF weights of the consecutive passages of ``text``."""
-    ids = _hashed(_WORD.findall(text.lower()))
-    for at in range(0, len(ids), PASSAGE_WORDS):
-        features, counts = np.unique(ids[at : at + PASSAGE_WORDS], return_counts=True)
-        weights = counts * idf[features]
-        yield features, weights / max(np.linalg.norm(weights), 1e-9)
-
+def _passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages of ``texts``, one after another: their features, how often each occurs in its
+    passage, and the number of features of each passage."""
+    keys, n = [np.empty(0, np.int64)], 0
+    for text in texts:
+        ids = _hashed(_WORD.findall(text.lower()))
+        keys.append((np.arange(len(ids)) // PASSAGE_WORDS + n) * FEATURES + ids)
+        n += -(-len(ids) // PASSAGE_WORDS)
+    found, counts = np.unique(np.concatenate(keys), return_counts=True)
+    return (found % FEATURES).astype(np.uint16), counts.astype(np.uint8), np.bincount(found // FEATURES).astype(np.uint8)
+
+
+def _multiply(total: np.ndarray, passages: tuple[np.ndarray, np.ndarray, np.ndarray], idf: np.ndarray, basis: np.ndarray) -> None:
+    """Adds to ``total`` the passages' unit-length TF-IDF weights times ``basis`` and back, in
+    steps that fit the processor's cache."""
+    features, counts, sizes = passages
+    passage = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(features)) - (np.cumsum(sizes, dtype=np.int64) - sizes)[passage]
+    table = np.zeros((len(sizes), PASSAGE_WORDS), np.uint16)
+    weights = np.zeros(table.shape, np.float32)
+    table[passage, place] = features
+    weights[passage, place] = counts * idf[features]
+    weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
+    steps = range(0, len(sizes), 256)
+    vectors = np.concatenate([weights[k : k + 256, None] @ basis[table[k : k + 256]] for k in steps])[:, 0]
+    order, weights = np.argsort(features, kind="stable"), weights[passage, place]
+    for k in range(0, len(order), 1 << 13):
+        some = order[k : k + (1 << 13)]
+        used, begins = np.unique(features[some], return_index=True)
+        total[used] += np.add.reduceat(weights[some, None] * vectors[passage[some]], begins)
+
+
+def latent_space(docs: DataFrame, idf: np.ndarray, dimensions: int = DIMENSIONS, rounds: int = POWER_ROUNDS) -> np.ndarray:
+    """The leading right singular vectors of the TF-IDF passages of all of ``docs (text)``, one
+    row for each feature.
+
+    Each round multiplies a narrow matrix by the passages and back. Tasks return partial rows of
+    blocks of features, which are summed before the driver gets FEATURES x ``dimensions``
+    numbers and makes the columns orthonormal again.
+    """
 
-def latent_space(sample: DataFrame, idf: np.ndarray, dimensions: int = DIMENSIONS, rounds: int = POWER_ROUNDS) -> np.ndarray:
-    """The leading right singular vectors of the TF-IDF passages of ``sample (text)``, one row
-    for each feature.
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_PER_ROW):
+                parts = _passages(batch["text"][at : at + TEXTS_PER_ROW].to_pylist())
+                if len(parts[0]):
+                    yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in parts], ["features", "counts", "sizes"])
+
+    passes = staged(docs.select("text").mapInArrow(split, "features binary, counts binary, sizes binary"), "passages")
+    context = passes.sparkSession.sparkContext
+    # Every task returns up to FEATURES rows, so small splits are read together.
+    passes = passes.coalesce(max(context.defaultParallelism, passes.rdd.getNumPartitions() // SPLITS_PER_TASK))
+    shape = (BLOCKS, FEATURES // BLOCKS, dimensions)
+
+    def blocks(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for k in np.flatnonzero(total.any(axis=1).reshape(BLOCKS, -1).any(axis=1)):
+            part = total.reshape(shape)[k].astype(np.float32).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part], pa.binary())], ["block", "part"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((FEATURES, dimensions))
+        for batch in batches:
+            for k, part in zip(batch["block"].to_pylist(), batch["part"].to_pylist()):
+                total.reshape(shape)[k] += np.frombuffer(part, np.float32).reshape(shape[1:])
+        yield from blocks(total)
 
-    Each round multiplies a narrow matrix by the passages and back, in tasks that return partial
-    sums of FEATURES x ``dimensions`` numbers, and makes its columns orthonormal again.
-    """
-    passes = staged(sample.select("text").repartition(FIT_TASKS), "passages")
     basis = np.random.default_rng(0).standard_normal((FEATURES, dimensions)).astype(np.float32)
     for _ in range(rounds + 1):
-        given = passes.sparkSession.sparkContext.broadcast(basis)
+        given = context.broadcast(basis)
 
         def multiply(batches: Iterator[pa.RecordBatch], given=given) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((FEATURES, dimensions), np.float32)
+            total = np.zeros((FEATURES, dimensions))
             for batch in batches:
-                for text in batch["text"].to_pylist():
-                    for features, weights in _passages(text, idf):
-                        total[features] += np.outer(weights, weights @ given.value[features])
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+                for row in zip(*(batch[name].to_pylist() for name in ("features", "counts", "sizes"))):
+                    _multiply(total, tuple(map(np.frombuffer, row, (np.uint16, np.uint8, np.uint8))), idf, given.value)
+            yield from blocks(total)
 
         total = np.zeros((FEATURES, dimensions), np.float32)
-        for row in passes.mapInArrow(multiply, "part binary").toLocalIterator():
-            total += np.frombuffer(row["part"], np.float32).reshape(total.shape)
+        kind = "block int, part binary"
+        for row in passes.mapInArrow(multiply, kind).repartition("block").mapInArrow(add, kind).toLocalIterator():
+            total.reshape(shape)[row["block"]] = np.frombuffer(row["part"], np.float32).reshape(shape[1:])
         basis = np.linalg.qr(total)[0]
         given.unpersist()
     return basis
@@ -238,20 +288,19 @@ def _surroundings(words: list[str], places: list[int], need: int, n: int) -> Ite
             del inside[words[first]]
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
+def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, cosine, share)`` for every document and benchmark item found in it.
 
     ``share`` is the part of the item's words in the longest common subsequence. Document
-    frequencies cover all documents and every whole text is searched; ``fit_documents`` bounds
-    only the sample that fits the latent space. Null and empty texts hold no item. Items of
-    fewer than 5 words are not looked for. Without documents or items the result is empty.
+    frequencies and the latent space cover all documents, and every whole text is searched. Null
+    and empty texts hold no item. Items of fewer than 5 words are not looked for. Without
+    documents or items the result is empty.
     """
     spark = docs.sparkSession
     frequencies, n = document_frequencies(docs)
     idf = np.log((n + 1) / (frequencies + 1)).astype(np.float32) + 0.1
     items = benchmark.select("item_id", "text").orderBy("item_id")
-    sample = texts(docs).orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(fit_documents)
-    space = latent_space(sample.unionByName(benchmark.select(F.coalesce("text", F.lit("")).alias("text"))), idf)
+    space = latent_space(texts(docs).select("text").unionByName(benchmark.select(F.coalesce("text", F.lit("")).alias("text"))), idf)
 
     rows = [(r["item_id"], r["text"]) for r in items.toLocalIterator()]
     found = spark.createDataFrame([], "doc_id long, item_id long, cosine double, share double")
