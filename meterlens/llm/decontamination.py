@@ -288,6 +288,15 @@ def _surroundings(words: list[str], places: list[int], need: int, n: int) -> Ite
             del inside[words[first]]
 
 
+def item_blocks(benchmark: DataFrame, size: int) -> Iterator[list[tuple[int, str]]]:
+    """``(item_id, text)`` of all items in order, ``size`` at a time."""
+    ordered = benchmark.select("item_id", "text").orderBy("item_id").rdd.zipWithIndex()
+    numbered = ordered.map(lambda row: (row[1] // size, *row[0])).toDF("block long, item_id long, text string")
+    items = staged(numbered, "benchmark")
+    for block in range((items.agg(F.max("block")).first()[0] or 0) + 1):
+        yield [tuple(r) for r in items.filter(F.col("block") == block).select("item_id", "text").orderBy("item_id").collect()]
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, cosine, share)`` for every document and benchmark item found in it.
 
@@ -299,13 +308,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     frequencies, n = document_frequencies(docs)
     idf = np.log((n + 1) / (frequencies + 1)).astype(np.float32) + 0.1
-    items = benchmark.select("item_id", "text").orderBy("item_id")
     space = latent_space(texts(docs).select("text").unionByName(benchmark.select(F.coalesce("text", F.lit("")).alias("text"))), idf)
 
-    rows = [(r["item_id"], r["text"]) for r in items.toLocalIterator()]
     found = spark.createDataFrame([], "doc_id long, item_id long, cosine double, share double")
-    for at in range(0, len(rows), ITEMS_PER_PASS):
-        search = spark.sparkContext.broadcast(Search(_items(rows[at : at + ITEMS_PER_PASS], idf, space), idf, space))
+    for rows in item_blocks(benchmark, ITEMS_PER_PASS):
+        search = spark.sparkContext.broadcast(Search(_items(rows, idf, space), idf, space))
 
         def run(batches: Iterator[pa.RecordBatch], search=search) -> Iterator[pa.RecordBatch]:
             for batch in batches:
