@@ -2,16 +2,18 @@
 
 The fixed patterns find assignments, access keys and hexadecimal keys. Their values label
 examples from which a probabilistic automaton is inferred: all examples go into a prefix tree,
-and states whose outgoing symbols have compatible frequencies are merged. Ordinary tokens give
-a second automaton. Every other token that could be a credential is then scored by how much
-more likely the first automaton makes its format than the second.
+and states whose outgoing symbols have compatible frequencies are merged. Words, and
+numbers and identifiers too short for a credential, give a second automaton. Every longer token is then scored by how much more likely the first automaton makes its format than the second.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from meterlens.llm import spans
-from meterlens.llm.corpus import map_texts, read_table, staged
+from meterlens.llm.corpus import map_texts, read_table, staged, texts
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "likely")
@@ -36,6 +38,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")  # a maximal run, as a match starts where its run does
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _DIGIT = re.compile(r"[0-9]")
+_WORD = re.compile(r"[A-Z]?[a-z]+")
+_ANY_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
 
 FOUND = f"struct<base: {spans.SPANS}, values: array<string>, others: array<struct<start: int, value: string>>>"
 
@@ -149,16 +153,29 @@ class Automaton:
         return total
 
 
-def infer_formats(found: DataFrame, examples: int = EXAMPLES) -> tuple[Automaton, Automaton]:
-    """Automata of credentials and of ordinary tokens, from the ``examples`` distinct strings of
-    each label with the smallest hashes."""
+def ordinary_tokens(docs: DataFrame, examples: int = EXAMPLES) -> list[str]:
+    """Of all distinct words, and other tokens that are too short for a credential, the
+    ``examples`` with the smallest hashes."""
+    rank = lambda token: (zlib.crc32(token.encode()), token)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: list[str] = []
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                tokens = {t for text in batch["text"][at : at + 500].to_pylist() for t in _ANY_TOKEN.findall(text)}
+                least = heapq.nsmallest(examples, {*least, *(t for t in tokens if len(t) < 12 or _WORD.fullmatch(t))}, key=rank)
+        yield pa.RecordBatch.from_arrays([pa.array([rank(t)[0] for t in least], pa.int64()), pa.array(least, pa.string())], ["rank", "token"])
+
+    found = texts(docs).select("text").mapInArrow(run, "rank long, token string")
+    return [r["token"] for r in found.distinct().orderBy("rank", "token").limit(examples).collect()]
 
-    def sample(column: str) -> list[str]:
-        values = found.select(F.explode(f"found.{column}").alias("value")).distinct()
-        rows = values.orderBy(F.xxhash64("value"), "value").limit(examples).collect()
-        return [shape(r["value"][:64]) for r in rows]
 
-    return Automaton(sample("values")), Automaton(sample("others.value"))
+def infer_formats(found: DataFrame, docs: DataFrame, examples: int = EXAMPLES) -> tuple[Automaton, Automaton]:
+    """Automata of credentials and of ordinary tokens, from the ``examples`` distinct strings of
+    each label with the smallest hashes."""
+    values = found.select(F.explode("found.values").alias("value")).distinct()
+    rows = values.orderBy(F.xxhash64("value"), "value").limit(examples).collect()
+    return Automaton([shape(r["value"][:64]) for r in rows]), Automaton([shape(t) for t in ordinary_tokens(docs, examples)])
 
 
 def credentials(docs: DataFrame, examples: int = EXAMPLES, min_score: float = MIN_SCORE) -> DataFrame:
@@ -170,12 +187,12 @@ def credentials(docs: DataFrame, examples: int = EXAMPLES, min_score: float = MI
     nothing is likely.
     """
     found = staged(map_texts(docs, scan, FOUND, "found"), "secrets")
-    secret, plain = infer_formats(found, examples)
+    secret, plain = infer_formats(found, docs, examples)
 
     arrow = to_arrow_type(DataType.fromDDL(spans.SPANS))
-    gain = lambda form: (secret.score(form) - plain.score(form)) / (len(form) + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gain = lru_cache(10_000)(lambda form: (secret.score(form) - plain.score(form)) / (len(form) + 1))
         for batch in batches:
             rows = [
                 f["base"] + [
