@@ -36,8 +36,7 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")  # a maximal run, as a match starts where its run does
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_DIGIT = re.compile(r"[0-9]")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 _WORD = re.compile(r"[A-Z]?[a-z]+")
 _ANY_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
 
@@ -45,8 +44,8 @@ FOUND = f"struct<base: {spans.SPANS}, values: array<string>, others: array<struc
 
 
 def scan(text: str) -> dict:
-    """Spans of the fixed patterns, the credentials in them, and all other tokens of 16 or more
-    credential characters, a digit among them."""
+    """Spans of the fixed patterns, the credentials in them, and all other tokens of 12 or more
+    credential characters."""
     found, values = [], []
     for match in _ASSIGN.finditer(text):
         if len(match[1]) >= 12:
@@ -63,7 +62,7 @@ def scan(text: str) -> dict:
     others = [
         {"start": m.start(), "value": m[0]}
         for m in _TOKEN.finditer(text)
-        if _DIGIT.search(m[0]) and not any(a < m.end() and m.start() < b for a, b, _ in covered)
+        if not any(a < m.end() and m.start() < b for a, b, _ in covered)
     ]
     return {"base": [spans.row(*s, KINDS) for s in found], "values": values, "others": others}
 
