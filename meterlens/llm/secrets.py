@@ -174,7 +174,7 @@ def infer_formats(found: DataFrame, docs: DataFrame, examples: int = EXAMPLES) -
     each label with the smallest hashes."""
     values = found.select(F.explode("found.values").alias("value")).distinct()
     rows = values.orderBy(F.xxhash64("value"), "value").limit(examples).collect()
-    return Automaton([shape(r["value"][:64]) for r in rows]), Automaton([shape(t) for t in ordinary_tokens(docs, examples)])
+    return Automaton([shape(r["value"]) for r in rows]), Automaton([shape(t) for t in ordinary_tokens(docs, examples)])
 
 
 def credentials(docs: DataFrame, examples: int = EXAMPLES, min_score: float = MIN_SCORE) -> DataFrame:
