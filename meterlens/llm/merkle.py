@@ -46,17 +46,18 @@ def _step(kids: str, own: Column) -> Column:
 def _grow(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """All levels above ``nodes (tree, place, places, name, digest)``, and the last node of each tree."""
     levels, roots = [], [nodes.filter("places = 1")]
-    nodes = nodes.filter("places > 1")
-    while not nodes.isEmpty():
+    widest = nodes.agg(F.max("places")).first()[0] or 0
+    while widest > 1:
+        widest = -(-widest // WIDTH)
         parent = (F.col("place") / WIDTH).cast("long").alias("place")
         kids = F.array_sort(F.collect_list(F.struct("place", "digest", "name")))
-        level = nodes.groupBy("tree", parent, F.ceil(F.col("places") / WIDTH).alias("places")).agg(kids.alias("k")).select(
+        level = nodes.filter("places > 1").groupBy("tree", parent, F.ceil(F.col("places") / WIDTH).alias("places")).agg(kids.alias("k")).select(
             "tree", "place", "places", _name(len(levels) + 1, F.col("place"), F.col("tree")).alias("name"),
             F.col("k.digest").alias("kids"), F.col("k.name").alias("kid_names"),
         )
         levels.append(staged(level.withColumn("digest", F.sha2(F.array_join("kids", ""), 256)), "merkle/levels"))
-        roots.append(levels[-1].filter("places = 1"))
-        nodes = levels[-1].filter("places > 1")
+        nodes = levels[-1]
+        roots.append(nodes.filter("places = 1"))
     columns = ["tree", "name", "digest"]
     return levels, reduce(DataFrame.union, [r.select(columns) for r in roots])
 
@@ -75,17 +76,16 @@ def _paths(levels: list[DataFrame], subroots: DataFrame) -> DataFrame:
     # leaves wait for the end, but for the only one of a source, which is the source's subroot
     inner = reduce(DataFrame.union, edges).join(subroots.select("name", F.col("digest").alias("subroot")), "name", "left")
     inner = staged(inner.filter("subroot IS NOT NULL OR name NOT LIKE '0/%'"), "merkle/paths")
-    done = []
-    while True:
+    reach = 1
+    while reach < len(levels):  # no path has more steps than there are levels
+        reach *= 2
         to = inner.select(F.col("name").alias("up"), F.col("up").alias("_up"), F.col("path").alias("_path"), F.col("subroot").alias("_subroot"))
         jumped = inner.join(to, "up", "left").select(
             "name", F.coalesce("_up", "up").alias("up"), F.concat("path", F.coalesce("_path", F.lit(""))).alias("path"),
-            F.coalesce("subroot", "_subroot").alias("subroot"), F.col("_up").isNull().alias("at_root"),
+            F.coalesce("subroot", "_subroot").alias("subroot"),
         )
         inner = staged(jumped, "merkle/paths")
-        if inner.filter("NOT at_root").isEmpty():
-            return inner.select("name", "path", "subroot")
-        inner = inner.drop("at_root")
+    return inner.select("name", "path", "subroot")
 
 
 def _proofs(leaves: DataFrame) -> DataFrame:
