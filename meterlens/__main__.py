@@ -1,6 +1,6 @@
 """Command line for the batch jobs.
 
-    python -m meterlens land FOLDER ROOT [--snapshot yyyyMMdd]
+    python -m meterlens land FOLDER ROOT [--snapshot yyyyMMdd] [--crlf]
     python -m meterlens daily-reports ROOT OUT [--run-id yyyyMMdd-HHmmss] [--snapshot yyyyMMdd]
     python -m meterlens report JOB ROOT OUT [--run-id ...] [--snapshot ...]
     python -m meterlens merge {readings,meters,phases} ROOT TARGET
@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     land.add_argument("folder")
     land.add_argument("root")
     land.add_argument("--snapshot", default="*")
+    land.add_argument("--crlf", action="store_true", help="lines end with a carriage return and a line feed")
     merge = sub.add_parser("merge", help="merge newly landed files into a keyed table")
     merge.add_argument("table", choices=sorted(merges.MERGES))
     merge.add_argument("root")
@@ -74,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "incremental-load":
         print(incremental.load_new_files(spark, args.root, args.target, args.files_per_run))
     elif args.command == "land":
-        text.land_folder(spark, args.folder, args.root, args.snapshot)
+        text.land_folder(spark, args.folder, args.root, args.snapshot, "\r\n" if args.crlf else "\n")
     elif args.command == "merge":
         merges.MERGES[args.table](spark, args.root, args.target)
     return 0

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from meterlens.sources import layout as L
 
 LINE_KEY = ["source_file", "line_no"]
+DAY = "day"  # names the part of a landing table that holds one snapshot, or "flat"
 
 
 def table_path(root: str, table: str) -> str:
@@ -30,6 +31,13 @@ def read_landing(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
+def write_by_day(lines: DataFrame, path: str) -> None:
+    """Adds landing rows to the table at ``path``, a folder for each snapshot and one for the flat
+    files, so that jobs on one day read only that day's folder."""
+    day = F.coalesce(L.snapshot_of("source_file"), F.lit("flat"))
+    lines.withColumn(DAY, day).write.mode("append").partitionBy(DAY).parquet(path)
+
+
 def drop_reload_copies(lines: DataFrame) -> DataFrame:
     """One row per ``(source_file, line_no)``: removes rows a file reload repeated.
 
@@ -69,10 +77,12 @@ def feed_lines(
     snapshot: str | None = None,
 ) -> DataFrame:
     """Reads a feed's landing table and keeps the exact-layout lines, once each; with
-    ``snapshot``, only those of that day, which the scan skips to where files allow it."""
+    ``snapshot``, only those of that day. Of a table divided by day, nothing else is read then."""
     lines = read_landing(spark, root, L.layout(feed).table)
     if snapshot:
         lines = lines.filter(F.col("source_file").startswith(f"{snapshot}/"))
+        if DAY in lines.columns:
+            lines = lines.filter(F.col(DAY).cast("string") == snapshot)
     return select_feed(lines, feed, layouts, with_file_time)
 
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterlens.session import job_folder
 from meterlens.sources import layout as L
-from meterlens.sources.landing import table_path
+from meterlens.sources.landing import read_landing, table_path, write_by_day
 
 # Trailing part of a scanned path that is relative to the feed root.
 _SNAPSHOT_TAIL = r"([0-9]{8}/[^/]+/[^/]+/[^/]+/[^/]+/[^/]+)\z"
@@ -42,33 +43,61 @@ def scan_flat(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return df.withColumn("snapshot", F.lit(None).cast("string"))
 
 
-def landing_rows(spark: SparkSession, root: str, feed: str, snapshot: str = "*") -> DataFrame:
+def _exists(spark: SparkSession, glob: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(glob)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))
+
+
+def landing_rows(spark: SparkSession, root: str, feed: str, snapshot: str = "*", line_end: str = "\n") -> DataFrame:
     """A feed's raw files as rows of its landing table: source_file, line_no (from 1), line and
-    file_time. Each file is read whole, by one task, to number its lines; tasks share the files."""
+    file_time (when the file was last changed).
+
+    Only ``line_end`` ends a line; all else, a lone carriage return too, is text. Large files are
+    read in blocks by many tasks. Each block's lines are counted, and the lines of a file's earlier
+    blocks come first. The lines are kept in the checkpoint folder meanwhile, because a second scan
+    could cut the files into other blocks. Spark skips files whose name starts with ``_`` or ``.``.
+    """
     spec = L.layout(feed)
     scans = [(L.snapshot_glob(root, feed, snapshot), _SNAPSHOT_TAIL)] if spec.snapshot_glob else []
     scans += [(L.flat_glob(root, feed), _FLAT_TAIL)] if spec.flat_glob else []
-    frames = []
-    for glob, tail in scans:
-        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(glob)
-        found = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop)
-        if not found:
-            continue
-        files = spark.read.text(glob, wholetext=True).filter("value <> ''").select(
-            F.regexp_extract("_metadata.file_path", tail, 1).alias("source_file"),
+    # a path is given in URI form, where only % starts an escape
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    frames = [
+        spark.read.option("lineSep", line_end).text(glob).select(
+            F.regexp_extract(path, tail, 1).alias("source_file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("line"),
             F.col("_metadata.file_modification_time").alias("file_time"),
-            F.split(F.regexp_replace("value", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n").alias("lines"),
         )
-        frames.append(files.select("source_file", "file_time", F.posexplode("lines").alias("pos", "line")))
+        for glob, tail in scans
+        if _exists(spark, glob)
+    ]
     if not frames:
         raise FileNotFoundError(f"no {feed} files below {root}")
-    return reduce(DataFrame.unionByName, frames).select(
-        "source_file", (F.col("pos") + 1).alias("line_no"), "line", "file_time"
+    folder = job_folder(spark, f"landing/{feed}")
+    reduce(DataFrame.unionByName, frames).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("source_file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "source_file", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")
+    )
+    return rows.join(blocks, ["source_file", "block"]).select(
+        "source_file", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line", "file_time"
     )
 
 
-def land_folder(spark: SparkSession, root: str, out_root: str, snapshot: str = "*") -> None:
-    """Adds the files of all four feeds below ``root`` to the landing tables in ``out_root``.
-    Landing a file again does no harm, because jobs count each of its lines once."""
+def land_folder(spark: SparkSession, root: str, out_root: str, snapshot: str = "*", line_end: str = "\n") -> None:
+    """Adds the files of all four feeds below ``root`` to the landing tables in ``out_root``, which
+    are divided by day. Landing a file again does no harm, because jobs count each of its lines once."""
     for feed in L.FEED_ORDER:
-        landing_rows(spark, root, feed, snapshot).write.mode("append").parquet(table_path(out_root, L.layout(feed).table))
+        write_by_day(landing_rows(spark, root, feed, snapshot, line_end), table_path(out_root, L.layout(feed).table))
+
+
+def landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of all four landing tables below ``root``, each with its feed."""
+    frames = [
+        read_landing(spark, root, L.layout(feed).table).select(F.lit(feed).alias("feed"), "source_file", "line_no", "line", "file_time")
+        for feed in L.FEED_ORDER
+    ]
+    return reduce(DataFrame.unionByName, frames)

@@ -3,7 +3,7 @@
 import os
 
 from meterlens.plans import feeds, reports
-from meterlens.sources import text
+from meterlens.sources import landing, text
 from tests.compare import normalise
 from tests.landing import TABLES, lines_of, write_tables
 
@@ -68,7 +68,7 @@ def test_landed_folder_gives_the_same_report_as_its_tables(spark, small, tmp_pat
             target = tmp_path / "feeds" / path
             os.makedirs(target.parent, exist_ok=True)
             target.write_bytes("".join(f"{lines.get(i, '')}\r\n" for i in range(1, max(lines) + 1)).encode())
-    text.land_folder(spark, str(tmp_path / "feeds"), str(tmp_path / "landing"))
+    text.land_folder(spark, str(tmp_path / "feeds"), str(tmp_path / "landing"), line_end="\r\n")
     counted = ["phase_report", "impact_report", "current_band_report", "legacy_band_report"]
     for job in counted:
         got, want = (
@@ -85,3 +85,42 @@ def test_report_of_one_snapshot(spark, small):
     assert normalise(one.collect()) == normalise(full.filter(full.snapshot == day).collect())
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert f"StringStartsWith(source_file,{day}/)" in plan
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+    """The texts are made up for the test; some hold a lone carriage return."""
+    files = {
+        REAL: [f"line {k}" + "x" * (k % 50) + "\r" * (k % 7 == 0) for k in range(5000)],
+        "20180128/a/b +%/é d/d/ROU00002.CFG": ["", "a\rb", ""],
+        "ROU/EMPTY.CFG": [],
+        "ROU/DC1.CFG": ["only"],
+        DECOYS[2]: ["unread"],
+    }
+    for path, lines in files.items():
+        target = tmp_path / "feeds" / path
+        os.makedirs(target.parent, exist_ok=True)
+        target.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    (tmp_path / "feeds" / "ROU/OPEN.CFG").write_bytes(b"first\nlast without end")
+    files["ROU/OPEN.CFG"] = ["first", "last without end"]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = text.landing_rows(spark, str(tmp_path / "feeds"), "routes")
+        assert spark.read.text(str(tmp_path / "feeds" / REAL)).rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = sorted((r.source_file, r.line_no, r.line) for r in rows.collect())
+    assert got == sorted((path, k + 1, line) for path, lines in files.items() if path != DECOYS[2] for k, line in enumerate(lines))
+
+
+def test_one_day_of_landed_tables_is_read_alone(spark, tmp_path):
+    for day in ("20180127", "20180128"):
+        target = tmp_path / "feeds" / REAL.replace("20180128", day)
+        os.makedirs(target.parent, exist_ok=True)
+        target.write_text(f"MTR00{day}\n")
+    rows = text.landing_rows(spark, str(tmp_path / "feeds"), "routes")
+    landing.write_by_day(rows, f"{tmp_path}/landing/route_lines.parquet")
+    lines = landing.feed_lines(spark, str(tmp_path / "landing"), "routes", snapshot="20180128")
+    assert [r.line for r in lines.collect()] == ["MTR0020180128"]
+    assert "PartitionFilters: [isnotnull(day" in lines._jdf.queryExecution().executedPlan().toString()
+    assert len(lines.inputFiles()) == 2  # what the table holds; the filter above picks one of them
