@@ -26,6 +26,9 @@ BAD_NUMBER = "bad_number"
 # Width of a meter or repeater id, in characters.
 ID_WIDTH = 13
 
+# Devices that were never programmed share this id.
+FACTORY_DEFAULT_ID = "ORB0000000000"
+
 # A route is one or more 13-character ids separated by ';' (no other characters).
 ROUTE_PATTERN = r"^[^;]{13}(;[^;]{13})*\z"
 # Current-format reading time, yyyyMMddHHmm.

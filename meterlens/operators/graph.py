@@ -79,6 +79,31 @@ def connected_components(edges: DataFrame, part: Sequence[str]) -> DataFrame:
             return labels.withColumnRenamed("label", "component")
 
 
+def unavoidable_nodes(edges: DataFrame, paths: DataFrame) -> DataFrame:
+    """``(node_id, cut)``: every node ``cut`` that no way from ``node_id`` to an exit avoids, itself
+    excepted (its dominators).
+
+    ``edges`` are all ``(src, dst)`` steps. ``paths (node_id, via)`` hold one known way to an exit for
+    each node, as an array without the node; only nodes on it can be unavoidable, so these are the
+    candidates. A candidate falls when some step leads to a node that has a way around it. Each round
+    looks only at steps into nodes that lost candidates in the round before.
+    """
+    steps = _cut(edges.filter(F.col("src") != F.col("dst")).distinct())
+    cuts = _cut(paths.select("node_id", F.explode("via").alias("cut")).filter("node_id <> cut").distinct())
+
+    def around(ways: DataFrame) -> DataFrame:
+        """Candidates of a step's start which ``ways (src, dst, cut)`` avoid."""
+        return ways.filter("dst <> cut").select(F.col("src").alias("node_id"), "cut").distinct()
+
+    own = steps.join(cuts.withColumnRenamed("node_id", "src"), "src")
+    lost = _cut(around(own.join(cuts.withColumnRenamed("node_id", "dst"), ["dst", "cut"], "left_anti")))
+    while not lost.isEmpty():
+        cuts = _cut(cuts.join(lost, ["node_id", "cut"], "left_anti"))
+        into = steps.join(lost.withColumnRenamed("node_id", "dst"), "dst")
+        lost = _cut(around(into).join(cuts, ["node_id", "cut"], "left_semi"))
+    return cuts
+
+
 def hops_to_exit(edges: DataFrame, bounds: DataFrame, part: Sequence[str]) -> DataFrame:
     """Fewest directed edges from each node to an exit.
 

@@ -300,7 +300,7 @@ def late_files(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot-layout feed file: hours from 00:00 UTC of the day after its snapshot to
     its landing time, and whether that exceeds 24 hours."""
     files = _snapshot_files(spark, root)
-    due_seconds = (F.unix_date(F.to_date("snapshot", "yyyyMMdd")) + 1).cast("bigint") * 86400
+    due_seconds = (F.unix_date(L.day_of("snapshot")) + 1).cast("bigint") * 86400
     hours = (F.unix_micros("file_time") / 1e6 - due_seconds) / 3600.0
     return files.select(
         "feed",
@@ -321,7 +321,7 @@ def snapshot_completeness(spark: SparkSession, root: str) -> DataFrame:
         F.sum("lines").cast("bigint").alias("lines"),
         F.countDistinct("concentrator").alias("concentrators"),
     )
-    dates = files.select(F.to_date("snapshot", "yyyyMMdd").alias("d")).agg(
+    dates = files.select(L.day_of("snapshot").alias("d")).agg(
         F.min("d").alias("lo"), F.max("d").alias("hi")
     )
     days = dates.select(F.explode(F.sequence("lo", "hi")).alias("d")).select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterlens.functions import fields as X
 from meterlens.operators import graph as G
 from meterlens.operators import metrics as M
 from meterlens.operators import skew
@@ -347,6 +348,54 @@ def legacy_score_impact_join(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def weak_repeater_search(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, concentrator and repeater: how many meters relay through it with which mean score,
+    beside the other meters of the concentrator. A repeater whose dependents score far lower than
+    the rest is worth a visit.
+
+    The others are the concentrator's totals less the repeater's dependents, so no repeater meets
+    meters that don't use it. Scores are added as exact decimals, which makes the difference exact."""
+    place = ["snapshot", "concentrator"]
+    lines = snapshot_routes(spark, root).filter(F.col("meter_id") != X.FACTORY_DEFAULT_ID).select(
+        "snapshot", L.concentrator_of("source_file").alias("concentrator"), "meter_id", "nodes"
+    )
+    stats = M.reading_stats(valid_feed(spark, root, "current", SNAP))
+    score = (F.col("sum_score") / F.col("n_readings")).cast("decimal(38,15)").alias("score")
+    scored = lines.join(stats.select("snapshot", "meter_id", score), ["snapshot", "meter_id"])
+    # a meter without relays has one NULL repeater, so that it still counts among all meters
+    relays = F.explode_outer(F.array_distinct(F.array_remove(F.slice("nodes", F.lit(2), F.size("nodes")), F.col("meter_id"))))
+    pairs = scored.select(*place, "meter_id", "score", relays.alias("repeater_id")).distinct()
+    everyone = pairs.select(*place, "meter_id", "score").distinct().groupBy(*place).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("score").alias("total")
+    )
+    through = pairs.filter("repeater_id IS NOT NULL").groupBy(*place, "repeater_id").agg(
+        F.count(F.lit(1)).alias("dependents"), F.sum("score").alias("s")
+    )
+    others = F.col("n") - F.col("dependents")
+    return through.join(everyone, place).select(
+        *place, "repeater_id", "dependents", M.exact_mean(F.col("s"), F.col("dependents")).alias("dependent_score"),
+        others.alias("others"), M.exact_mean(F.col("total") - F.col("s"), others).alias("other_score"),
+    )
+
+
+def single_points_of_failure(spark: SparkSession, root: str) -> DataFrame:
+    """Repeaters that no known path of some other meter avoids: how many meters each would cut off if it
+    failed, beside those that have any route through it. Steps of different routes and snapshots
+    combine into paths."""
+    routes = snapshot_routes(spark, root).select("meter_id", "nodes").distinct()
+    steps = F.explode(F.arrays_zip(F.slice("nodes", F.lit(1), F.size("nodes") - 1).alias("src"), F.slice("nodes", F.lit(2), F.size("nodes")).alias("dst")))
+    # the rest of a line is a way to the concentrator for each id in it; the shortest one serves
+    rest = F.posexplode("nodes").alias("at", "node_id")
+    ways = routes.select("nodes", rest).select("node_id", F.expr("slice(nodes, at + 2, size(nodes))").alias("via"))
+    shortest = ways.groupBy("node_id").agg(F.min(F.struct(F.size("via").alias("hops"), "via")).alias("w"))
+    cuts = G.unavoidable_nodes(routes.select(steps.alias("s")).select("s.src", "s.dst"), shortest.select("node_id", "w.via"))
+    meters = routes.select(F.col("meter_id").alias("node_id")).distinct()
+    cut_off = cuts.join(meters, "node_id").groupBy(F.col("cut").alias("repeater_id")).agg(F.count(F.lit(1)).alias("cut_off_meters"))
+    uses = routes.select("meter_id", F.explode(F.slice("nodes", F.lit(2), F.size("nodes"))).alias("repeater_id"))
+    dependent = uses.filter("meter_id <> repeater_id").distinct().groupBy("repeater_id").agg(F.count(F.lit(1)).alias("dependent_meters"))
+    return cut_off.join(dependent, "repeater_id")
+
+
 # --- reference SQL ------------------------------------------------------------------------
 # DuckDB statements over meterlens.plans.feeds.FEED_CTES_SQL, written with plain window
 # functions; tests compare the queries above with them.
@@ -564,3 +613,25 @@ REPEATER_LOAD_CHANGE_SQL = with_feeds(
     "SELECT rid, snapshot, m, lag(snapshot) OVER w, lag(m) OVER w, m - lag(m) OVER w FROM d "
     "WINDOW w AS (PARTITION BY rid ORDER BY snapshot)"
 )
+WEAK_REPEATER_SEARCH_SQL = with_feeds(
+    "m AS (SELECT snapshot, meter_id, avg(score) AS score FROM current_v GROUP BY ALL), "
+    "r AS (SELECT snapshot, string_split(source_file, '/')[5] AS c, meter_id, f FROM routes_v "
+    f"  WHERE meter_id <> '{X.FACTORY_DEFAULT_ID}'), "
+    "a AS (SELECT DISTINCT snapshot, c, meter_id, score FROM r JOIN m USING (snapshot, meter_id)), "
+    "d AS (SELECT DISTINCT snapshot, c, meter_id, unnest(f[2:]) AS rep FROM r), "
+    "p AS (SELECT DISTINCT snapshot, c, rep FROM d JOIN a USING (snapshot, c, meter_id) WHERE rep <> meter_id) "
+    "SELECT p.snapshot, p.c, p.rep, count(d.rep), avg(a.score) FILTER (WHERE d.rep IS NOT NULL), "
+    "count(*) FILTER (WHERE d.rep IS NULL), avg(a.score) FILTER (WHERE d.rep IS NULL) "
+    "FROM p JOIN a USING (snapshot, c) LEFT JOIN d ON d.snapshot = p.snapshot AND d.c = p.c AND d.rep = p.rep "
+    "AND d.meter_id = a.meter_id AND d.rep <> a.meter_id GROUP BY ALL"
+)
+# A repeater is taken out in turn, and the ways of all meters are walked again without it.
+SINGLE_POINTS_OF_FAILURE_SQL = with_feeds(
+    "l AS (SELECT DISTINCT f FROM routes_v), "
+    "e AS (SELECT DISTINCT unnest(f) AS a, unnest(list_append(f[2:], 'exit')) AS b FROM l), "
+    "d AS (SELECT DISTINCT f[1] AS m, unnest(f[2:]) AS r FROM l), "
+    "c AS (SELECT r, count(*) AS n FROM d WHERE m <> r GROUP BY r), "
+    "reach AS (SELECT r, 'exit' AS x FROM c UNION SELECT r, a FROM reach JOIN e ON b = x WHERE a <> r) "
+    "SELECT r, count(*), any_value(n) FROM c, (SELECT DISTINCT f[1] AS m FROM l) WHERE m <> r AND NOT EXISTS "
+    "(SELECT 1 FROM reach WHERE reach.r = c.r AND reach.x = m) GROUP BY r"
+).replace("WITH ", "WITH RECURSIVE ", 1)

@@ -54,7 +54,7 @@ def chatty_meters(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
 
 def readings_ranked_by_score(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot: every valid current reading with score_rank = 1 + readings of the
-    snapshot with a higher score, delivered by snapshot, score_rank, meter_id,
+    snapshot with a higher score, delivered by score_rank, meter_id,
     source_file, line_no."""
     readings = _readings(spark, root).select(
         "snapshot", "source_file", "line_no", "meter_id", "score"
@@ -64,7 +64,7 @@ def readings_ranked_by_score(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select(
         "snapshot", "source_file", "line_no", "meter_id", "score",
         F.col("score_rank").cast("bigint").alias("score_rank"),
-    ).orderBy("snapshot", "score_rank", "meter_id", "source_file", "line_no")
+    ).orderBy("score_rank", "meter_id", "source_file", "line_no")
 
 
 def duplicate_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from meterlens.operators import metrics as M
 from meterlens.operators import parse
 from meterlens.plans.feeds import FEED_CTES_SQL, parsed
-from meterlens.sources import sinks
+from meterlens.sources import landing, sinks
+from meterlens.sources import layout as L
 from meterlens.session import job_folder
 from meterlens.sources.sinks import SECTION_NO, SORT_KEY
 
@@ -80,7 +81,7 @@ def _rejects(classified: DataFrame, feed: str, section_no: int, per_snapshot: bo
     )
 
 
-def _snapshots(classified: DataFrame) -> DataFrame:
+def snapshots_of(classified: DataFrame) -> DataFrame:
     """Snapshots with any line of a feed: those of its valid lines and those of its
     rejects. Both branches filter on the parsed reason, so they read the same columns as
     the feed's other consumers and all of them share one scan and one shuffle."""
@@ -184,7 +185,7 @@ def score_impact_report_rows(
     totals = M.meter_totals(parse.valid(routes), keys)
     sums = M.score_impact_sums(parse.valid(readings), totals, keys)
     if per_snapshot:
-        snapshots = _snapshots(routes).unionByName(_snapshots(readings)).distinct()
+        snapshots = snapshots_of(routes).unionByName(snapshots_of(readings)).distinct()
         sums = snapshots.join(sums, "snapshot", "left")
     else:
         # A one-row frame even when nothing matched: the global aggregate of the sums.
@@ -205,7 +206,7 @@ def vulnerability_impact_report_rows(routes: DataFrame) -> DataFrame:
     per_snapshot = products.groupBy("snapshot").agg(
         F.sum("product").alias("s"), F.count(F.lit(1)).alias("n")
     )
-    summary = _snapshots(routes).join(per_snapshot, "snapshot", "left")
+    summary = snapshots_of(routes).join(per_snapshot, "snapshot", "left")
     return union_sections(
         labelled_summary(
             summary, "mean_vulnerability_impact", M.exact_mean(F.col("s"), F.col("n")), True
@@ -371,21 +372,65 @@ def run_daily_reports(
     folder; the reports read the staged tables, so a lost executor costs a re-read, not a
     re-parse. A failing report leaves no folder of its own. The staging folder, created by
     this run, is removed at the end."""
+    return _write_reports(spark, root, out_root, run_id, snapshot, list(REPORTS))
+
+
+def _write_reports(
+    spark: SparkSession, root: str, out_root: str, run_id: str | None, snapshot: str | None, jobs: list[str]
+) -> dict[str, str]:
     run_id = run_id or sinks.utc_run_id()
+    for job in jobs:
+        if sinks.path_exists(spark, folder := f"{out_root.rstrip('/')}/{job}_{run_id}"):
+            raise FileExistsError(f"report folder already exists: {folder}")
     feeds = Feeds(spark, root, snapshot)
-    for build, _ in REPORTS.values():
-        build(feeds)
+    for job in jobs:
+        REPORTS[job][0](feeds)
     staging = job_folder(spark, "daily_reports", f"{run_id}-{uuid.uuid4().hex[:8]}")
     written = {}
     try:
         feeds.stage(staging)
-        for job, (build, _) in REPORTS.items():
-            written[job] = sinks.write_timestamped_run(build(feeds), out_root, job, run_id)
+        for job in jobs:
+            written[job] = sinks.write_timestamped_run(REPORTS[job][0](feeds), out_root, job, run_id)
     finally:
         sinks.discard(spark, staging)
     return written
 
 
+SNAPSHOT_REPORTS = [job for job, (_, per_snapshot) in REPORTS.items() if per_snapshot]
+SNAPSHOT_FEEDS = ("registry", "routes", "current")
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> str | None:
+    """The last daily folder that holds a file of any feed."""
+    files = [
+        landing.read_landing(spark, root, L.layout(feed).table).filter(L.snapshot_match("source_file", feed)).select("source_file")
+        for feed in SNAPSHOT_FEEDS
+    ]
+    return union_sections(*files).agg(F.max(L.snapshot_of("source_file"))).first()[0]
+
+
+def run_snapshot_reports(
+    spark: SparkSession, root: str, out_root: str, snapshot: str, run_id: str | None = None
+) -> dict[str, str]:
+    """Writes the reports that look at single days for one of them, each to ``<out_root>/<job>_<run_id>``.
+    Only that day's lines are read. Nothing is written if any of the folders exists."""
+    return _write_reports(spark, root, out_root, run_id, snapshot, SNAPSHOT_REPORTS)
+
+
+def snapshot_report_run(spark: SparkSession, root: str, snapshot: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Runs the day's reports for ``snapshot`` (default: the latest one) and returns the rows that were
+    written, tagged by job."""
+    snapshot = snapshot or latest_snapshot(spark, root)
+    columns = {"job": "string", **{name: kind for name, kind in _TYPES.items() if not name.startswith("_")}}
+    if snapshot is None:
+        return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    written = run_snapshot_reports(spark, root, out_root or job_folder(spark, "snapshot_report_run"), snapshot)
+    rows = ", ".join(f"{name} {kind}" for name, kind in columns.items() if name != "job")
+    return union_sections(*(
+        spark.read.schema(rows).json(path).select(F.lit(job).alias("job"), *list(columns)[1:]) for job, path in written.items()
+    ))
+
+
 # --- reference SQL ------------------------------------------------------------------------
 # DuckDB statements of each report's rows (order aside), over the feed definitions of
 # meterlens.plans.feeds.FEED_CTES_SQL; tests compare the report queries with them. Each
@@ -505,3 +550,13 @@ def _daily_report_batch_sql() -> str:
 
 
 DAILY_REPORT_BATCH_SQL = _daily_report_batch_sql()
+_DAY_FILES_SQL = " UNION ALL ".join(
+    f"SELECT left(source_file, 8) AS day FROM {table} WHERE regexp_matches(source_file, '^[0-9]{{8}}(/[^/]+){{4}}/{name}$')"
+    for table, name in (
+        ("registry_lines", "ADD[^/]{5}\\.CFG"), ("route_lines", "ROU[^/]{5}\\.CFG"), ("reading_lines", "COM[^/]{5}\\.NEW")
+    )
+)
+SNAPSHOT_REPORT_RUN_SQL = (
+    f"WITH d(job, snapshot, section, item, total, mean, source_file, line_no, line) AS ({DAILY_REPORT_BATCH_SQL}) "
+    f"SELECT * FROM d WHERE snapshot = (SELECT max(day) FROM ({_DAY_FILES_SQL}))"
+)

@@ -124,6 +124,11 @@ def snapshot_of(source_file: Column | str, always: bool = False) -> Column:
     return F.when(c.rlike(SNAPSHOT_PREFIX), F.regexp_extract(c, SNAPSHOT_PREFIX, 1))
 
 
+def day_of(snapshot: Column | str) -> Column:
+    """The date of a daily folder; NULL for eight digits that are no date."""
+    return F.try_to_date(F.col(snapshot) if isinstance(snapshot, str) else snapshot, "yyyyMMdd")
+
+
 def concentrator_of(source_file: Column | str) -> Column:
     """The fifth folder of a snapshot-layout path (the data concentrator)."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("registry_lines", "route_lines", "reading_lines", "legacy_lines")
+TABLES = ("registry_lines", "route_lines", "reading_lines", "legacy_lines", "winter_reading_lines")
 
 
 def _norm(v):

@@ -15,7 +15,7 @@ def lines_of(path: str, texts: list, landed=LANDED) -> list[tuple]:
 
 
 def write_tables(spark, root: str, tables: dict[str, list[tuple]]) -> str:
-    for table in TABLES:
+    for table in (*TABLES, "winter_reading_lines"):
         rows = tables.get(table, [])
         spark.createDataFrame(rows, LANDING_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{root}/{table}.parquet"
