@@ -33,7 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every text, with the text that they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
-    coded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    coded = bpe.encode(docs, vocabulary, decoded=True)
     return coded.withColumn("decoded", coded["decoded"].cast("string"))
 
 

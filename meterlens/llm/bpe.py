@@ -5,6 +5,10 @@ only the first time it meets it. New pieces go to DuckDB as token-position rows.
 query joins neighbouring tokens with the merge table and contracts, in every piece, the
 leftmost pair of lowest rank, until no piece has a pair left to merge. Decoding joins the ids
 with the vocabulary and aggregates the bytes in order.
+
+The query keeps the rows of all its rounds, and a piece has as many rounds as merges. So pieces of
+more than LONG_PIECE bytes, such as a run of 100,000 letters, are merged pair by pair from a heap
+instead, with the same result. What a task holds is bounded, and it is freed with the task.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cache
+from heapq import heapify, heappop, heappush
 
 import duckdb
 import numpy as np
@@ -25,7 +31,8 @@ from meterlens.llm.corpus import read_table, sha256, texts
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-KNOWN_PIECES = 1_000_000  # pieces a task remembers before it starts afresh
+KNOWN_BYTES = 60_000_000  # memory for the pieces that a task remembers before it starts afresh
+LONG_PIECE = 64  # bytes
 NEW_BYTES = 250_000  # bytes of new pieces encoded by one query
 DECODE_TOKENS = 500_000  # tokens decoded by one query, or one document if that has more
 
@@ -62,25 +69,39 @@ FROM ids JOIN vocabulary USING (token) GROUP BY doc ORDER BY doc
 """
 
 
+@cache
+def vocabulary_of(path: str) -> tuple[dict[bytes, int], np.ndarray]:
+    """Rank of each token in a file of base64 tokens and ranks, and all merges: head, tail, merged token."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    merges = [
+        (ranks[token[:k]], ranks[token[k:]], rank)
+        for token, rank in ranks.items()
+        for k in range(1, len(token))
+        if token[:k] in ranks and token[k:] in ranks
+    ]
+    return ranks, np.array(merges, np.int64).T
+
+
 class Codec:
-    """Encodes and decodes with one vocabulary file of base64 tokens and ranks."""
+    """Encodes and decodes with one vocabulary, as a context that frees its memory at the end."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.ranks, (head, tail, merged) = vocabulary_of(path)
         self.byte_token = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
-        merges = [
-            (self.ranks[token[:k]], self.ranks[token[k:]], rank)
-            for token, rank in self.ranks.items()
-            for k in range(1, len(token))
-            if token[:k] in self.ranks and token[k:] in self.ranks
-        ]
-        head, tail, merged = np.array(merges, np.int64).T
         self._table("merges", pair=(head << 32) + tail, merged=merged)
         self._table("vocabulary", token=np.array([*self.ranks.values()], np.int32), hex=[t.hex() for t in self.ranks])
 
+    def __enter__(self) -> Codec:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.known.clear()
+        self.db.close()
+
     def _table(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS SELECT * FROM given")
@@ -88,8 +109,9 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > KNOWN_PIECES:
+        if self.known_bytes > KNOWN_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         pieces = [SPLIT.findall(text) for text in texts]
         self._learn(list(set().union(*pieces).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
@@ -99,7 +121,10 @@ class Codec:
         for piece in pieces:
             raw = piece.encode()
             if raw in self.ranks:  # a piece that is a token is never taken apart
-                self.known[piece] = self.ranks[raw].to_bytes(4, "little")
+                self._remember(piece, self.ranks[raw].to_bytes(4, "little"))
+                continue
+            if len(raw) > LONG_PIECE:
+                self._remember(piece, np.array(self.merge_long(raw), "<u4").tobytes())
                 continue
             block.append((piece, raw))
             size += len(raw)
@@ -109,6 +134,34 @@ class Codec:
         if block:
             self._merge(block)
 
+    def _remember(self, piece: str, tokens: bytes) -> None:
+        self.known[piece] = tokens
+        self.known_bytes += 200 + 4 * len(piece) + len(tokens)  # with what Python adds to each
+
+    def merge_long(self, raw: bytes) -> list[int]:
+        """The tokens of a piece, merged pair by pair: lowest rank first, of equal ones the leftmost."""
+        ends = list(range(1, len(raw) + 1))  # where the token that starts here ends; 0: merged into another
+        starts = list(range(-1, len(raw)))  # where the token before starts
+
+        def pair(at: int) -> tuple[int, int, int] | None:
+            end = ends[at]
+            rank = self.ranks.get(raw[at : ends[end]]) if end < len(raw) else None
+            return None if rank is None else (rank, at, ends[end])
+
+        waiting = [p for p in map(pair, range(len(raw))) if p]
+        heapify(waiting)
+        while waiting:
+            _, at, end = known = heappop(waiting)
+            if not ends[at] or pair(at) != known:
+                continue  # one of the two has been merged meanwhile
+            ends[ends[at]], ends[at] = 0, end
+            if end < len(raw):
+                starts[end] = at
+            for changed in (starts[at], at):
+                if changed >= 0 and (p := pair(changed)):
+                    heappush(waiting, p)
+        return [self.ranks[raw[at:end]] for at, end in enumerate(ends) if end]
+
     def _merge(self, block: list[tuple[str, bytes]]) -> None:
         lengths = np.array([len(raw) for _, raw in block])
         starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -121,7 +174,7 @@ class Codec:
         tokens = np.asarray(got["token"]).astype("<u4")
         ends = np.cumsum(np.bincount(np.asarray(got["piece"]), minlength=len(block)))
         for (piece, _), part in zip(block, np.split(tokens, ends[:-1])):
-            self.known[piece] = part.tobytes()
+            self._remember(piece, part.tobytes())
 
     def decode(self, docs: list[bytes]) -> list[bytes]:
         """The bytes that each document's packed ids stand for."""
@@ -148,16 +201,6 @@ class Codec:
         return [bytes.fromhex(found.get(k, "")) for k in range(len(docs))]
 
 
-_codecs: dict[str, Codec] = {}
-
-
-def codec(path: str) -> Codec:
-    """One codec for each vocabulary file and Python worker."""
-    if path not in _codecs:
-        _codecs[path] = Codec(path)
-    return _codecs[path]
-
-
 def _blocks(batch: pa.RecordBatch, column: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with about ``limit`` bytes in ``column``, one row at least."""
     sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
@@ -168,8 +211,9 @@ def _blocks(batch: pa.RecordBatch, column: str, limit: int = 4_000_000) -> Itera
         at = end
 
 
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``(doc_id, n_tokens, token_ids)`` of every whole text.
+def encode(docs: DataFrame, vocabulary: str, decoded: bool = False) -> DataFrame:
+    """``(doc_id, n_tokens, token_ids)`` of every whole text; with ``decoded``, also the bytes that the ids
+    decode to.
 
     ``token_ids`` packs the ids as little-endian unsigned 32-bit integers, the layout of
     training shards. Special tokens have no meaning in a text. Null and empty texts have no
@@ -177,16 +221,19 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        c = codec(vocabulary)
-        for batch in batches:
-            for part in _blocks(batch, "text"):
-                ids = c.encode(part["text"].to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    ["doc_id", "n_tokens", "token_ids"],
-                )
+        with Codec(vocabulary) as codec:
+            for batch in batches:
+                for part in _blocks(batch, "text"):
+                    ids = codec.encode(part["text"].to_pylist())
+                    columns = {
+                        "doc_id": part["doc_id"], "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+                        "token_ids": pa.array(ids, pa.binary()),
+                    }
+                    if decoded:
+                        columns["decoded"] = pa.array(codec.decode(ids), pa.binary())
+                    yield pa.RecordBatch.from_pydict(columns)
 
-    return texts(docs).mapInArrow(run, "doc_id long, n_tokens long, token_ids binary")
+    return texts(docs).mapInArrow(run, "doc_id long, n_tokens long, token_ids binary" + ", decoded binary" * decoded)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -194,11 +241,11 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     empty bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        c = codec(vocabulary)
-        for batch in batches:
-            for part in _blocks(batch, "token_ids"):
-                done = c.decode([i or b"" for i in part["token_ids"].to_pylist()])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(done, pa.binary())], [*part.schema.names, "decoded"])
+        with Codec(vocabulary) as codec:
+            for batch in batches:
+                for part in _blocks(batch, "token_ids"):
+                    done = codec.decode([i or b"" for i in part["token_ids"].to_pylist()])
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(done, pa.binary())], [*part.schema.names, "decoded"])
 
     plain = encoded.select("doc_id", "n_tokens", "token_ids")
     return plain.mapInArrow(run, "doc_id long, n_tokens long, token_ids binary, decoded binary")
@@ -208,6 +255,6 @@ def token_round_trip(spark: SparkSession, root: str, vocabulary: str | None = No
     """Digests of the token ids of all ``documents`` and of the bytes they decode to.
     ``vocabulary`` defaults to the file in the folder that TOKENIZER_DIR names."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return decode(encode(read_table(spark, root, "documents"), path), path).select(
+    return encode(read_table(spark, root, "documents"), path, decoded=True).select(
         "doc_id", "n_tokens", sha256("token_ids").alias("ids_sha256"), sha256("decoded").alias("decoded_sha256")
     )

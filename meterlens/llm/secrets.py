@@ -58,12 +58,13 @@ def scan(text: str) -> dict:
     for match in _HEX.finditer(text):
         found.append((*match.span(), "hex"))
         values.append(match[0])
-    covered = sorted(found)
-    others = [
-        {"start": m.start(), "value": m[0]}
-        for m in _TOKEN.finditer(text)
-        if not any(a < m.end() and m.start() < b for a, b, _ in covered)
-    ]
+    covered = spans.joined(found)
+    others, at = [], 0
+    for match in _TOKEN.finditer(text):  # both are in order, so one walk finds all overlaps
+        while at < len(covered) and covered[at][1] <= match.start():
+            at += 1
+        if at == len(covered) or match.end() <= covered[at][0]:
+            others.append({"start": match.start(), "value": match[0]})
     return {"base": [spans.row(*s, KINDS) for s in found], "values": values, "others": others}
 
 

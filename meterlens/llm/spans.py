@@ -15,6 +15,17 @@ def row(start: int, end: int, kind: str, kinds: Sequence[str]) -> dict:
     return {"start": start, "rank": kinds.index(kind), "kind": kind, "end": end}
 
 
+def joined(found: list[tuple[int, int, str]]) -> list[list[int]]:
+    """The stretches that ``(start, end, kind)`` spans cover together, in order."""
+    out: list[list[int]] = []
+    for start, end, _ in sorted(found):
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end])
+    return out
+
+
 def listed(spans: Column) -> Column:
     """``kind:start:end`` of every span by start, then rank, comma-joined."""
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
