@@ -40,6 +40,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
+def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers n of all folders ``<path>/<name>=<n>``."""
+    fs, jpath = _fs(spark, path)
+    found = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return [int(folder.removeprefix(f"{name}=")) for folder in found if folder.startswith(f"{name}=")]
+
+
 def publish(spark: SparkSession, staged: str, final: str) -> None:
     """Renames a staged folder into place; fails if the target exists."""
     fs, src = _fs(spark, staged)

@@ -88,3 +88,49 @@ def test_merged_tables_are_the_same_for_any_batches(spark, small, tmp_path, job)
 def test_merging_before_anything_valid_has_landed(spark, tmp_path):
     root = write_tables(spark, str(tmp_path / "landing"), {})
     assert merges.meter_master_upsert(spark, root, str(tmp_path / "job")).collect() == []
+
+
+def test_streams_leave_the_callers_cache_alone(spark, small, tmp_path):
+    mine = spark.range(10).cache()
+    mine.count()
+    streaming.streaming_phase_counts(spark, small, str(tmp_path / "job")).count()
+    assert mine.storageLevel.useMemory and spark._jsparkSession.sharedState().cacheManager().lookupCachedData(mine._jdf).isDefined()
+    mine.unpersist()
+
+
+
+def test_a_merge_of_one_day_rewrites_only_its_parts(spark, small, tmp_path):
+    root, folder = str(tmp_path / "landing"), tmp_path / "job"
+    files = sorted(r[0] for r in spark.read.parquet(f"{small}/reading_lines.parquet").select("source_file").distinct().collect())
+    last = [f for f in files if f.startswith(max(files)[:8])]
+    _land(spark, small, root, "reading_lines", [f for f in files if f not in last])
+    before = set(merges.reading_upsert(spark, root, str(folder)).inputFiles())
+    _land(spark, small, root, "reading_lines", last)
+    after = merges.reading_upsert(spark, root, str(folder))
+    changed = {f.split("part=")[1][:8] for f in set(after.inputFiles()) - before}
+    assert changed and min(changed) >= str(int(max(files)[:8]) - 3) and set(after.inputFiles()) & before
+    assert normalise(after.collect()) == normalise(merges.reading_upsert(spark, small, str(tmp_path / "at-once")).collect())
+
+
+def test_tables_hold_one_row_a_key_and_old_windows_one_row(spark, small, tmp_path):
+    """The files land day by day, the first day last."""
+    root, folder = str(tmp_path / "landing"), str(tmp_path / "job")
+    files = sorted(r[0] for r in spark.read.parquet(f"{small}/reading_lines.parquet").select("source_file").distinct().collect())
+    days = sorted({f[:8] for f in files if f[:8].isdigit()})
+    for some in (days[1:4], days[4:], days[:1]):
+        _land(spark, small, root, "reading_lines", [f for f in files if f[:8] in some])
+        windows = streaming.streaming_hourly_score_windows(spark, root, folder)
+    stored = [f for f in windows.inputFiles()]
+    rows = spark.read.option("basePath", f"{folder}/table/rows").parquet(*stored)
+    old = rows.filter(F.col("part") < int(days[-1]) - streaming.OPEN_DAYS)
+    assert old.count() == old.select("hour").distinct().count() > 0 and old.filter("meter_id IS NOT NULL").isEmpty()
+    assert not rows.filter("meter_id IS NOT NULL").isEmpty()
+    assert normalise(windows.collect()) == normalise(streaming.streaming_hourly_score_windows(spark, small, str(tmp_path / "at-once")).collect())
+
+
+def test_valid_and_rejected_lines_go_to_tables_of_their_own(spark, small, tmp_path):
+    typed = streaming.checkpointed_reading_ingest(spark, small, str(tmp_path / "job"))
+    rejected = streaming.quarantined_readings(spark, str(tmp_path / "job"))
+    log = feeds.feed_reject_log(spark, small).filter("feed = 'current'")
+    assert normalise(rejected.select(log.columns).collect()) == normalise(log.collect())
+    assert not set(typed.inputFiles()) & set(rejected.inputFiles())
