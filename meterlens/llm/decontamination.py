@@ -2,88 +2,120 @@
 
 Passages are compared in a latent space: a randomised singular value decomposition of TF-IDF
 passages gives each hashed word a short vector, and a passage is the sum of its words'
-vectors. A passage is a leak if it is close to an item in that space, holds enough of the item's
-answer words (its rarest), and shares a long common subsequence of words with it.
+vectors. Passages close to an item in that space are candidates. A candidate is a leak if it holds the
+item's answer words (its rarest) and shares a long common subsequence of words with it. A paraphrase may
+change the order or many of the words, so a shorter subsequence will do where nearly all answer words
+are there.
+
+Every text is split into words once. The hashed words, two bytes each, are stored for all later steps.
 """
 
 from __future__ import annotations
 
-import math
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm.corpus import read_table, staged, texts
+from meterlens.llm.corpus import read_table, staged
 
 FEATURES = 1 << 16  # hashed words
 DIMENSIONS = 32
-POWER_ROUNDS = 2
+POWER_ROUNDS = 1
 PASSAGE_WORDS = 48
 TEXTS_PER_ROW = 1000  # texts whose passages are multiplied at once
 SPLITS_PER_TASK = 64
 BLOCKS = 64  # of features, whose sums are spread over the tasks
 ITEMS_PER_PASS = 5000  # benchmark items searched in one pass over the documents
 
-MIN_COSINE = 0.3
+MIN_COSINE = 0.15
 ANSWER_WORDS = 8
 MIN_ANSWER_SHARE = 0.5
 MIN_SUBSEQUENCE = 0.6  # share of an item's words in the common subsequence
+PARAPHRASE_ANSWER_SHARE = 0.85  # with so many answer words,
+PARAPHRASE_SUBSEQUENCE = 0.3  # a subsequence of this share is enough
 MIN_WORDS = 5  # shorter items can't be told from chance
 
-_WORD = re.compile(r"\w+")
+STEP = 8  # words; passages begin and end at multiples of it
+PIECE = 200_000  # words searched at once
+
+_NO_LETTER = re.compile(r"\W+")
 
 
 class _Buckets(dict):
-    """Hashed words, remembered up to a bound."""
+    """Hashed words, remembered up to a bound; -1 for tokens without a letter or digit."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, token: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        self[word] = bucket = zlib.crc32(word.encode()) % FEATURES
+        word = _NO_LETTER.sub("", token)
+        self[token] = bucket = zlib.crc32(word.encode()) % FEATURES if word else -1
         return bucket
 
 
 _buckets = _Buckets()
 
 
-def _hashed(words: list[str]) -> np.ndarray:
-    return np.fromiter(map(_buckets.__getitem__, words), np.int64, len(words))
+def hashed_words(texts: pa.Array) -> list[np.ndarray]:
+    """The hashed words of each text: what stands between white space, in lower case and without
+    punctuation. Each different token is hashed once."""
+    tokens = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    coded = tokens.flatten().dictionary_encode()
+    known = np.fromiter(map(_buckets.__getitem__, coded.dictionary.to_pylist()), np.int32, len(coded.dictionary))
+    ids = known[coded.indices.to_numpy()] if len(known) else np.empty(0, np.int32)
+    ends = np.cumsum(tokens.value_lengths().to_numpy(), dtype=np.int64)
+    return [part[part >= 0].astype(np.uint16) for part in np.split(ids, ends[:-1])]
+
+
+def words_of(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``(key, words)`` with the packed hashed words of every whole ``text``; null texts have none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [w.tobytes() for w in hashed_words(batch["text"])] if len(batch) else []
+            yield pa.RecordBatch.from_arrays([batch[key], pa.array(words, pa.binary())], [key, "words"])
+
+    given = docs.select(F.col(key).cast("long").alias(key), F.coalesce("text", F.lit("")).alias("text"))
+    return given.mapInArrow(run, f"{key} long, words binary")
+
 
+def _unpacked(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(w, np.uint16) for w in column.to_pylist()]
 
-def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
+
+def document_frequencies(words: DataFrame) -> tuple[np.ndarray, int]:
     """In how many documents each hashed word occurs, and the number of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(FEATURES, np.int64), 0
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                seen[np.unique(_hashed(list(set(_WORD.findall(text.lower())))))] += 1
+            for ids in _unpacked(batch["words"]):
+                seen[np.unique(ids)] += 1
                 n += 1
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays(
             [pa.array([*used, -1], pa.int32()), pa.array([*seen[used], n], pa.int64())], ["feature", "n"]
         )
 
-    rows = texts(docs).select("text").mapInArrow(run, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+    rows = words.select("words").mapInArrow(run, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n"))
     total = np.zeros(FEATURES + 1, np.int64)  # the last place, index -1, counts documents
     got = rows.toArrow()  # FEATURES + 1 rows at most
     total[got["feature"].to_numpy()] = got["n"].to_numpy()
     return total[:-1], int(total[-1])
 
 
-def _passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _passages(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The passages of ``texts``, one after another: their features, how often each occurs in its
     passage, and the number of features of each passage."""
     keys, n = [np.empty(0, np.int64)], 0
-    for text in texts:
-        ids = _hashed(_WORD.findall(text.lower()))
+    for ids in texts:
         keys.append((np.arange(len(ids)) // PASSAGE_WORDS + n) * FEATURES + ids)
         n += -(-len(ids) // PASSAGE_WORDS)
     found, counts = np.unique(np.concatenate(keys), return_counts=True)
@@ -110,8 +142,8 @@ def _multiply(total: np.ndarray, passages: tuple[np.ndarray, np.ndarray, np.ndar
         total[used] += np.add.reduceat(weights[some, None] * vectors[passage[some]], begins)
 
 
-def latent_space(docs: DataFrame, idf: np.ndarray, dimensions: int = DIMENSIONS, rounds: int = POWER_ROUNDS) -> np.ndarray:
-    """The leading right singular vectors of the TF-IDF passages of all of ``docs (text)``, one
+def latent_space(words: DataFrame, idf: np.ndarray, dimensions: int = DIMENSIONS, rounds: int = POWER_ROUNDS) -> np.ndarray:
+    """The leading right singular vectors of the TF-IDF passages of all of ``words``, one
     row for each feature.
 
     Each round multiplies a narrow matrix by the passages and back. Tasks return partial rows of
@@ -122,11 +154,11 @@ def latent_space(docs: DataFrame, idf: np.ndarray, dimensions: int = DIMENSIONS,
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), TEXTS_PER_ROW):
-                parts = _passages(batch["text"][at : at + TEXTS_PER_ROW].to_pylist())
+                parts = _passages(_unpacked(batch["words"][at : at + TEXTS_PER_ROW]))
                 if len(parts[0]):
                     yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in parts], ["features", "counts", "sizes"])
 
-    passes = staged(docs.select("text").mapInArrow(split, "features binary, counts binary, sizes binary"), "passages")
+    passes = staged(words.select("words").mapInArrow(split, "features binary, counts binary, sizes binary"), "passages")
     context = passes.sparkSession.sparkContext
     # Every task returns up to FEATURES rows, so small splits are read together.
     passes = passes.coalesce(max(context.defaultParallelism, passes.rdd.getNumPartitions() // SPLITS_PER_TASK))
@@ -167,37 +199,35 @@ def latent_space(docs: DataFrame, idf: np.ndarray, dimensions: int = DIMENSIONS,
 @dataclass
 class Item:
     item_id: int
-    words: list[str]
-    answer: list[str]
-    places: dict[str, int]  # by word: a bit for each of its positions
+    n: int
+    answer: np.ndarray  # hashed words, the rarest first
+    places: dict[int, int]  # by hashed word: a bit for each of its positions
     vector: np.ndarray
 
 
-def _unit(vector: np.ndarray) -> np.ndarray:
-    return vector / max(float(np.linalg.norm(vector)), 1e-9)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
 
 
 def _items(rows: list, idf: np.ndarray, space: np.ndarray) -> list[Item]:
     items = []
-    for item_id, text in rows:
-        words = _WORD.findall((text or "").lower())
-        if len(words) < MIN_WORDS:
+    for (item_id, _), ids in zip(rows, hashed_words(pa.array([text or "" for _, text in rows], pa.string())) if rows else []):
+        if len(ids) < MIN_WORDS:
             continue
-        ids = _hashed(words)
-        rarity = {w: (-idf[i], w) for w, i in zip(words, ids)}
-        places: dict[str, int] = defaultdict(int)
-        for k, word in enumerate(words):
+        places: dict[int, int] = defaultdict(int)
+        for k, word in enumerate(ids.tolist()):
             places[word] |= 1 << k
-        items.append(Item(item_id, words, sorted(rarity, key=rarity.get)[:ANSWER_WORDS], dict(places), _unit(idf[ids] @ space[ids])))
+        answer = np.array(sorted(places, key=lambda w: (-idf[w], w))[:ANSWER_WORDS])
+        items.append(Item(item_id, len(ids), answer, dict(places), _unit(idf[ids] @ space[ids])))
     return items
 
 
-def common_subsequence(places: dict[str, int], n: int, words: list[str]) -> list[str]:
+def common_subsequence(places: dict, n: int, words: list) -> list:
     """The longest common subsequence of ``words`` and the ``n`` words whose positions ``places``
     has as bits; each word takes a few operations on an ``n``-bit number."""
     full = (1 << n) - 1
     rest = full  # a zero bit for each step of the subsequence
-    steps = [(full, "")]
+    steps = [(full, None)]
     for word in words:
         if match := places.get(word):
             both = rest & match
@@ -216,76 +246,101 @@ def common_subsequence(places: dict[str, int], n: int, words: list[str]) -> list
     return common[::-1]
 
 
+def _window(n: int) -> tuple[int, int]:
+    """Length and distance, in steps, of the passages that are compared with an item of ``n`` words: one of
+    them holds any copy of it whole, and not much more. Few lengths serve all items."""
+    length = 2
+    while STEP * (length - max(1, length // 4)) < n + STEP - 1:
+        length += max(1, length // 8)
+    return length, max(1, length // 4)
+
+
+def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``first`` up to before its ``last``, and which range each belongs to."""
+    sizes = np.maximum(last - first, 0)
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    return first[of] + np.arange(len(of)) - (np.cumsum(sizes) - sizes)[of], of
+
+
+class Group:
+    """Items that are compared with passages of the same length."""
+
+    def __init__(self, items: list[Item]):
+        self.items = items
+        self.vectors = np.array([item.vector for item in items], np.float32)
+        self.sizes = np.array([len(item.answer) for item in items])
+        answers = np.concatenate([item.answer for item in items])
+        order = np.argsort(answers, kind="stable")
+        self.answers, self.item = answers[order], np.repeat(np.arange(len(items)), self.sizes)[order]
+        self.wanted = np.zeros(FEATURES + 1, bool)
+        self.wanted[answers] = True
+
+    def answers_in(self, words: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, item and share of the item's answer words in the passage, where it is high enough. The
+        passages go from step ``begins`` up to ``stops``, both rising."""
+        at = np.flatnonzero(self.wanted[words])
+        answer, of = _ranges(np.searchsorted(self.answers, words[at], "left"), np.searchsorted(self.answers, words[at], "right"))
+        step = at[of] // STEP
+        passage, of = _ranges(np.searchsorted(stops, step, "right"), np.searchsorted(begins, step, "right"))
+        held = np.unique(passage * len(self.answers) + answer[of])  # a word counts once
+        pairs, n = np.unique(held // len(self.answers) * len(self.items) + self.item[held % len(self.answers)], return_counts=True)
+        passage, item = pairs // len(self.items), pairs % len(self.items)
+        share = n / self.sizes[item]
+        enough = share >= MIN_ANSWER_SHARE
+        return passage[enough], item[enough], share[enough]
+
+
 class Search:
     """Looks for a set of items in texts."""
 
     def __init__(self, items: list[Item], idf: np.ndarray, space: np.ndarray):
-        self.items, self.idf, self.space = items, idf, space
-        self.answers: dict[str, list[int]] = defaultdict(list)
-        for k, item in enumerate(items):
-            for word in item.answer:
-                self.answers[word].append(k)
-
-    def leaks(self, text: str) -> list[tuple[int, float, float]]:
-        """``(item_id, cosine, share)`` of each item found, by its best passage."""
-        words = _WORD.findall(text.lower())
-        # The answer check is the cheapest, so it picks the passages that the others look at.
-        hits: dict[int, list[int]] = defaultdict(list)
-        for at, word in enumerate(words):
-            if word in self.answers:
-                for k in self.answers[word]:
-                    hits[k].append(at)
-        found = []
-        for k, places in hits.items():
-            item = self.items[k]
-            need = max(1, math.ceil(MIN_ANSWER_SHARE * len(item.answer)))
-            if len(places) < need:
-                continue
-            best = max(self._compare(item, words, places, need), default=None)
-            if best:
-                found.append((item.item_id, best[1], best[0]))
-        return found
-
-    def _compare(self, item: Item, words: list[str], places: list[int], need: int) -> Iterator[tuple[float, float]]:
-        """``(share, cosine)`` of each passage that passes all checks."""
-        n = len(item.words)
-        passages = list(_surroundings(words, places, need, n))
-        at = 0
-        while at < len(passages):
-            # The subsequence of a longer stretch is never shorter, so one look can rule out many passages.
-            end = at + 1
-            while end < len(passages) and passages[end][1] - passages[at][0] <= 6 * n:
-                end += 1
-            stretch = words[passages[at][0] : passages[end - 1][1]]
-            if len(common_subsequence(item.places, n, stretch)) >= MIN_SUBSEQUENCE * n:
-                for begin, stop in passages[at:end]:
-                    common = common_subsequence(item.places, n, words[begin:stop])
-                    if len(common) < MIN_SUBSEQUENCE * n:
-                        continue
-                    ids = _hashed(common)
-                    cosine = float(_unit(self.idf[ids] @ self.space[ids]) @ item.vector)
-                    if cosine >= MIN_COSINE:
-                        yield len(common) / n, cosine
-            at = end
-
-
-def _surroundings(words: list[str], places: list[int], need: int, n: int) -> Iterator[tuple[int, int]]:
-    """Begin and end of the passage around each answer word that ``need`` different ones, itself
-    among them, follow within 1.5 ``n`` words; ``places`` has the answer words' positions."""
-    inside: Counter[str] = Counter()
-    end = 0
-    for first in places:
-        while len(inside) < need and end < len(places):
-            inside[words[places[end]]] += 1
-            end += 1
-        if len(inside) < need:
-            return
-        last = places[end - 1]
-        if last - first <= 1.5 * n:
-            yield max(0, last - 2 * n), first + 2 * n
-        inside[words[first]] -= 1
-        if not inside[words[first]]:
-            del inside[words[first]]
+        self.weighted = np.vstack([idf[:, None] * space, np.zeros((1, space.shape[1]))]).astype(np.float32)  # last: no word
+        alike = defaultdict(list)
+        for item in items:
+            alike[_window(item.n)].append(item)
+        self.groups = {window: Group(some) for window, some in alike.items()}
+        self.overlap = STEP * max((length for length, _ in self.groups), default=0)
+
+    def leaks(self, texts: list[np.ndarray]) -> list[tuple[int, int, float, float]]:
+        """``(text, item_id, cosine, share)`` of each item found in each of the hashed ``texts``, by its best
+        passage."""
+        best: dict[tuple[int, int], tuple[float, float]] = {}
+        pieces, size = [], 0
+        for k, text in enumerate(texts):
+            for at in range(0, len(text), PIECE):
+                pieces.append((k, text[at : at + PIECE + self.overlap]))
+                size += len(pieces[-1][1])
+                if size >= PIECE:
+                    self._search(pieces, best)
+                    pieces, size = [], 0
+        if pieces:
+            self._search(pieces, best)
+        return [(k, item_id, cosine, share) for (k, item_id), (share, cosine) in best.items()]
+
+    def _search(self, pieces: list[tuple[int, np.ndarray]], best: dict[tuple[int, int], tuple[float, float]]) -> None:
+        """Adds what is found in ``pieces`` to ``best``."""
+        steps = np.array([-(-len(words) // STEP) for _, words in pieces])
+        ends = np.cumsum(steps)
+        words = np.full(STEP * ends[-1], FEATURES, np.int32)
+        for (_, ids), first in zip(pieces, ends - steps):
+            words[STEP * first : STEP * first + len(ids)] = ids
+        piece = np.repeat(np.arange(len(pieces)), steps)
+        sums = self.weighted[words].reshape(-1, STEP, self.weighted.shape[1]).sum(axis=1)
+        upto = np.vstack([np.zeros((1, sums.shape[1]), np.float32), np.cumsum(sums, axis=0)])
+        place = np.arange(len(piece)) - (ends - steps)[piece]
+        for (length, distance), group in self.groups.items():
+            begins = np.flatnonzero(place % distance == 0)
+            stops = np.minimum(begins + length, ends[piece[begins]])
+            close = _unit(upto[stops] - upto[begins]) @ group.vectors.T
+            passage, item, held = group.answers_in(words, begins, stops)
+            candidate = close[passage, item] >= MIN_COSINE
+            for k, j, part in zip(passage[candidate], item[candidate], held[candidate]):
+                found = group.items[j]
+                common = common_subsequence(found.places, found.n, words[STEP * begins[k] : STEP * stops[k]].tolist())
+                share = len(common) / found.n
+                if share >= (PARAPHRASE_SUBSEQUENCE if part >= PARAPHRASE_ANSWER_SHARE else MIN_SUBSEQUENCE):
+                    key = pieces[piece[begins[k]]][0], found.item_id
+                    best[key] = max(best.get(key, (0.0, 0.0)), (share, float(close[k, j])))
 
 
 def item_blocks(benchmark: DataFrame, size: int) -> Iterator[list[tuple[int, str]]]:
@@ -306,9 +361,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     documents or items the result is empty.
     """
     spark = docs.sparkSession
-    frequencies, n = document_frequencies(docs)
+    words = staged(words_of(docs), "words")
+    frequencies, n = document_frequencies(words)
     idf = np.log((n + 1) / (frequencies + 1)).astype(np.float32) + 0.1
-    space = latent_space(texts(docs).select("text").unionByName(benchmark.select(F.coalesce("text", F.lit("")).alias("text"))), idf)
+    space = latent_space(words.select("words").unionByName(words_of(benchmark, "item_id").select("words")), idf)
 
     found = spark.createDataFrame([], "doc_id long, item_id long, cosine double, share double")
     for rows in item_blocks(benchmark, ITEMS_PER_PASS):
@@ -316,18 +372,15 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def run(batches: Iterator[pa.RecordBatch], search=search) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                out = [
-                    (doc_id, *leak)
-                    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-                    for leak in search.value.leaks(text)
-                ]
+                doc_ids = batch["doc_id"].to_pylist()
+                out = [(doc_ids[k], *leak) for k, *leak in search.value.leaks(_unpacked(batch["words"]))]
                 columns = zip(*out) if out else ([],) * 4
                 types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "item_id", "cosine", "share"]
                 )
 
-        found = found.unionByName(texts(docs).mapInArrow(run, found.schema))
+        found = found.unionByName(words.mapInArrow(run, found.schema))
     return found
 
 
