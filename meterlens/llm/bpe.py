@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm.corpus import read_table, sha256, texts
+from meterlens.llm.corpus import blocks, read_table, sha256, texts
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -201,16 +201,6 @@ class Codec:
         return [bytes.fromhex(found.get(k, "")) for k in range(len(docs))]
 
 
-def _blocks(batch: pa.RecordBatch, column: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about ``limit`` bytes in ``column``, one row at least."""
-    sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < len(batch):
-        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + limit, "right")))
-        yield batch.slice(at, end - at)
-        at = end
-
-
 def encode(docs: DataFrame, vocabulary: str, decoded: bool = False) -> DataFrame:
     """``(doc_id, n_tokens, token_ids)`` of every whole text; with ``decoded``, also the bytes that the ids
     decode to.
@@ -223,7 +213,7 @@ def encode(docs: DataFrame, vocabulary: str, decoded: bool = False) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with Codec(vocabulary) as codec:
             for batch in batches:
-                for part in _blocks(batch, "text"):
+                for part in blocks(batch, "text"):
                     ids = codec.encode(part["text"].to_pylist())
                     columns = {
                         "doc_id": part["doc_id"], "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
@@ -243,7 +233,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with Codec(vocabulary) as codec:
             for batch in batches:
-                for part in _blocks(batch, "token_ids"):
+                for part in blocks(batch, "token_ids"):
                     done = codec.decode([i or b"" for i in part["token_ids"].to_pylist()])
                     yield pa.RecordBatch.from_arrays([*part.columns, pa.array(done, pa.binary())], [*part.schema.names, "decoded"])
 

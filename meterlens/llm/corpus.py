@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -50,5 +52,15 @@ def map_texts(docs: DataFrame, function: Callable[[str], Any], kind: str, name:
     return texts(docs).mapInArrow(run, schema)
 
 
+def blocks(batch: pa.RecordBatch, column: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``limit`` bytes in ``column``, one row at least."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + limit, "right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def sha256(column: str | Column) -> Column:
     return F.sha2(F.col(column) if isinstance(column, str) else column, 256)

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm.corpus import read_table, staged
+from meterlens.llm.corpus import blocks, read_table, staged
 
 FEATURES = 1 << 16  # hashed words
 DIMENSIONS = 32
@@ -53,7 +53,7 @@ class _Buckets(dict):
     """Hashed words, remembered up to a bound; -1 for tokens without a letter or digit."""
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         word = _NO_LETTER.sub("", token)
         self[token] = bucket = zlib.crc32(word.encode()) % FEATURES if word else -1
@@ -79,8 +79,9 @@ def words_of(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [w.tobytes() for w in hashed_words(batch["text"])] if len(batch) else []
-            yield pa.RecordBatch.from_arrays([batch[key], pa.array(words, pa.binary())], [key, "words"])
+            for part in blocks(batch, "text"):
+                words = [w.tobytes() for w in hashed_words(part["text"])]
+                yield pa.RecordBatch.from_arrays([part[key], pa.array(words, pa.binary())], [key, "words"])
 
     given = docs.select(F.col(key).cast("long").alias(key), F.coalesce("text", F.lit("")).alias("text"))
     return given.mapInArrow(run, f"{key} long, words binary")

@@ -154,8 +154,9 @@ def cast_votes(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = [statistics(t) for t in batch["text"].to_pylist()]
-            columns = [pa.array([[f(s) for f in LABELLERS[a]] for s in seen], pa.list_(pa.int32())) for a in ASPECTS]
+            # votes alone are kept, not the vocabulary of every text
+            votes = [[[f(s) for f in LABELLERS[a]] for a in ASPECTS] for s in map(statistics, batch["text"].to_pylist())]
+            columns = [pa.array([v[k] for v in votes], pa.list_(pa.int32())) for k in range(len(ASPECTS))]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", *ASPECTS])
 
     def agreed(name: str, bad: int) -> Column:
