@@ -3,6 +3,8 @@
     python -m meterlens land FOLDER ROOT [--snapshot yyyyMMdd] [--crlf]
     python -m meterlens daily-reports ROOT OUT [--run-id yyyyMMdd-HHmmss] [--snapshot yyyyMMdd]
     python -m meterlens report JOB ROOT OUT [--run-id ...] [--snapshot ...]
+    python -m meterlens snapshot-reports ROOT OUT [--snapshot yyyyMMdd] [--run-id ...]
+    python -m meterlens repaired-tables ROOT OUT
     python -m meterlens merge {readings,meters,phases} ROOT TARGET
     python -m meterlens typed-tables ROOT OUT
     python -m meterlens cleaned-tables ROOT OUT
@@ -19,7 +21,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from meterlens.plans import feeds, incremental, reports
+from meterlens.plans import feeds, incremental, repairs, reports
 from meterlens.session import apply_recommended_conf
 from meterlens.sources import text
 from meterlens.streaming import merges
@@ -39,6 +41,14 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("out")
     one.add_argument("--run-id")
     one.add_argument("--snapshot", help="day to report on; all days by default")
+    day = sub.add_parser("snapshot-reports", help="write the reports on one day")
+    day.add_argument("root")
+    day.add_argument("out")
+    day.add_argument("--run-id")
+    day.add_argument("--snapshot", help="the latest day by default")
+    mended = sub.add_parser("repaired-tables", help="write repaired lines, and the rejects that stay")
+    mended.add_argument("root")
+    mended.add_argument("out")
     typed = sub.add_parser("typed-tables", help="write typed feeds and the quarantine")
     typed.add_argument("root")
     typed.add_argument("out")
@@ -67,6 +77,13 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{job}\t{path}")
     elif args.command == "report":
         print(reports.run_report(spark, args.root, args.job, args.out, args.run_id, args.snapshot))
+    elif args.command == "snapshot-reports":
+        snapshot = args.snapshot or reports.latest_snapshot(spark, args.root)
+        for job, path in reports.run_snapshot_reports(spark, args.root, args.out, snapshot, args.run_id).items():
+            print(f"{job}\t{path}")
+    elif args.command == "repaired-tables":
+        for name, path in repairs.write_repaired_tables(spark, args.root, args.out).items():
+            print(f"{name}\t{path}")
     elif args.command == "typed-tables":
         for name, path in feeds.write_typed_tables(spark, args.root, args.out).items():
             print(f"{name}\t{path}")
