@@ -5,6 +5,7 @@
     python -m meterlens report JOB ROOT OUT [--run-id ...] [--snapshot ...]
     python -m meterlens snapshot-reports ROOT OUT [--snapshot yyyyMMdd] [--run-id ...]
     python -m meterlens repaired-tables ROOT OUT
+    python -m meterlens pseudonymised-tables ROOT OUT SECRET_FILE
     python -m meterlens merge {readings,meters,phases} ROOT TARGET
     python -m meterlens typed-tables ROOT OUT
     python -m meterlens cleaned-tables ROOT OUT
@@ -18,10 +19,11 @@ from __future__ import annotations
 
 import argparse
 import sys
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from meterlens.plans import feeds, incremental, repairs, reports
+from meterlens.plans import feeds, incremental, repairs, reports, sharing
 from meterlens.session import apply_recommended_conf
 from meterlens.sources import text
 from meterlens.streaming import merges
@@ -49,6 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     mended = sub.add_parser("repaired-tables", help="write repaired lines, and the rejects that stay")
     mended.add_argument("root")
     mended.add_argument("out")
+    shared = sub.add_parser("pseudonymised-tables", help="write a copy without meter ids, to hand on")
+    shared.add_argument("root")
+    shared.add_argument("out")
+    shared.add_argument("secret_file", type=Path, help="text file with the secret that ties pseudonyms to ids")
     typed = sub.add_parser("typed-tables", help="write typed feeds and the quarantine")
     typed.add_argument("root")
     typed.add_argument("out")
@@ -84,6 +90,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "repaired-tables":
         for name, path in repairs.write_repaired_tables(spark, args.root, args.out).items():
             print(f"{name}\t{path}")
+    elif args.command == "pseudonymised-tables":
+        secret = args.secret_file.read_text().strip()
+        if not secret:
+            parser.error("the secret file is empty")
+        for name, path in sharing.write_pseudonymised_tables(spark, args.root, args.out, secret).items():
+            print(f"{name}\t{path}")
     elif args.command == "typed-tables":
         for name, path in feeds.write_typed_tables(spark, args.root, args.out).items():
             print(f"{name}\t{path}")
