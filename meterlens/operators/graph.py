@@ -18,12 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.operators.skew import salted_join
-from meterlens.session import checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from meterlens.session import cut_lineage as _cut
 
 
 def connected_components(edges: DataFrame, part: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlens.operators import parse
 from meterlens.plans.availability import reading_lines, snapshot_sequence
+from meterlens.session import cut_lineage
 
 WEEK = 7
 EXAMPLE_WEEKS = 42  # starting days, latest first, of the earlier weeks to learn from: a mask holds 63 snapshots
@@ -60,7 +61,7 @@ def meter_dropout_forecast(spark: SparkSession, root: str) -> DataFrame:
     sequence = snapshot_sequence(lines)
     past = sequence.count() - WEEK
     reported = parse.valid(lines).select("snapshot", "meter_id").join(F.broadcast(sequence), "snapshot")  # one row a day
-    masks = report_masks(reported, past)
+    masks = cut_lineage(report_masks(reported, past))  # a row per meter, so that the lines are read once
     chances = dropout_chances(masks, past)
     overall = chances.agg(((F.coalesce(F.sum("dropouts"), F.lit(0)) + 1) / (F.coalesce(F.sum("examples"), F.lit(0)) + 2)).alias("overall"))
     recent = _week(F.col("mask"), 0)

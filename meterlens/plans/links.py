@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from meterlens.functions import fields as X
 from meterlens.operators.skew import salted_join
 from meterlens.plans.feeds import valid_feed
-from meterlens.session import checkpoint_root
+from meterlens.session import cut_lineage
 from meterlens.sources import layout as L
 
 BLOCK_LINKS = 2000  # links solved together, more than most concentrators have; memory grows with the square
@@ -29,11 +29,6 @@ LINK = ["snapshot", "from_id", "to_id"]
 BLOCK = ["snapshot", "concentrator", "part"]
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def route_losses(routes: DataFrame, readings: DataFrame) -> DataFrame:
     """Route lines of meters with readings in the same snapshot, with ``loss`` = 100 - their mean score.
     The id that unprogrammed devices share is left out."""
@@ -110,8 +105,8 @@ def _solve(pairs: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
 def link_losses(lines: DataFrame, block_links: int = BLOCK_LINKS, tolerance: float = TOLERANCE) -> DataFrame:
     """``(snapshot, from_id, to_id, link_loss, n_lines)`` for ``lines (snapshot, source_file, line_no,
     nodes, loss)``; ``to_id`` is NULL for the way to the concentrator."""
-    steps = _cut(route_links(lines))
-    links = _cut(in_blocks(steps, block_links).withColumns({"link_loss": F.lit(0.0), "start": F.lit(0.0)}))
+    steps = cut_lineage(route_links(lines))
+    links = cut_lineage(in_blocks(steps, block_links).withColumns({"link_loss": F.lit(0.0), "start": F.lit(0.0)}))
     placed = salted_join(steps, links.select(*LINK, *BLOCK[1:], "no"), LINK, LINE)
     by_block = placed.groupBy(*LINE, *BLOCK).agg(F.collect_list("no").alias("nos"))  # no longer than a route
     spread = by_block.groupBy(*LINE).agg(F.count(F.lit(1)).alias("blocks"))
@@ -120,7 +115,7 @@ def link_losses(lines: DataFrame, block_links: int = BLOCK_LINKS, tolerance: flo
         .select(*BLOCK, "blocks", "a", F.explode("nos").alias("b"))
         .groupBy(*BLOCK, "a", "b").agg(F.sum("blocks").cast("double").alias("weight"))
     )
-    pairs = _cut(pairs).toDF(*BLOCK, "a", "b", "weight")  # as columns of their own, not those of the links
+    pairs = cut_lineage(pairs).toDF(*BLOCK, "a", "b", "weight")  # as columns of their own, not those of the links
     names = [*links.columns, "step", "slope", "turn"]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in links.schema) + ", step double, slope double, turn double"
     pace = 1.0
@@ -130,7 +125,7 @@ def link_losses(lines: DataFrame, block_links: int = BLOCK_LINKS, tolerance: flo
         rest = steps.join(rests, LINE).groupBy(*LINK).agg(F.sum("rest").alias("rest"))
         state = links.join(rest, LINK)
         solved = pairs.groupBy(*BLOCK).cogroup(state.groupBy(*BLOCK)).applyInPandas(lambda p, s: _solve(p, s)[names], schema)
-        solved = _cut(solved)
+        solved = cut_lineage(solved)
         # the sum to minimise curves so much that no solution is further off than its gradient is long
         days = solved.groupBy("snapshot").agg(F.sqrt(F.sum("slope")).alias("far"), F.sum("turn").alias("turn"))
         far, turn = days.agg(F.max("far"), F.sum("turn")).first()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions; UTC keeps reading times and
@@ -55,6 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, where it outlives lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A fresh folder for one run of a job below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/meterlens/{job}/{run or uuid.uuid4().hex}"
