@@ -1,77 +1,82 @@
 """Iterative graph operators over edge DataFrames, for relay networks per snapshot.
 
 Both algorithms repeat a join and an aggregation until nothing changes, checking
-convergence with one count per round. Each round's result is checkpointed into the shared
+convergence with one count per round. Each round's result is written to the shared
 checkpoint folder, so lineage stays short and a lost executor recomputes one round, not
 all of them.
 
 Nodes are identified by (``part`` columns, node id); edges never cross a part. Relay
 hubs receive the edges of many nodes and a large component gives one label to many
-nodes, so every join onto a per-node table salts its hottest keys.
+nodes; the joins onto per-node tables are plain equi-joins, whose large keys adaptive
+execution splits over several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.operators.skew import salted_join
 from meterlens.session import cut_lineage as _cut
 
 
 def connected_components(edges: DataFrame, part: Sequence[str]) -> DataFrame:
     """Connected components of an undirected graph given as ``(part..., src, dst)`` rows.
 
-    Each node's label starts as the smallest id among itself and its neighbours. Every
-    round takes the smallest label among neighbours (propagation) and then the label of
-    the node its label names (pointer jumping, which halves path lengths), so the number of
-    rounds grows with the logarithm of the component diameter rather than the diameter.
-    Returns ``(part..., node_id, component)`` with component = smallest id of the component.
+    Returns ``(part..., node_id, component)`` with component = smallest id of the component. An
+    edge from a node to itself adds the node; edges with a null end are left out.
     """
     p = list(part)
-    both = edges.select(*p, "src", "dst").unionByName(
-        edges.select(*p, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).filter(F.col("src") != F.col("dst")).distinct()
-    both = _cut(both)
-    nodes = edges.select(*p, F.col("src").alias("node_id")).unionByName(
-        edges.select(*p, F.col("dst").alias("node_id"))
-    ).distinct()
-    labels = nodes.join(
-        both.groupBy(*p, F.col("src").alias("node_id")).agg(F.min("dst").alias("_m")),
-        p + ["node_id"],
-        "left",
-    ).select(*p, "node_id", F.least("node_id", F.coalesce("_m", "node_id")).alias("label"))
-    labels = _cut(labels)
-    while True:
-        # Propagation: the smallest label among a node and its neighbours.
-        nbr = (
-            salted_join(both, labels.withColumnRenamed("node_id", "dst"), p + ["dst"], p + ["src"])
-            .groupBy(*p, F.col("src").alias("node_id"))
-            .agg(F.min("label").alias("_n"))
-        )
-        step = labels.join(nbr, p + ["node_id"], "left").select(
-            *p, "node_id", F.least("label", F.coalesce("_n", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of the node named by the label.
-        target = step.select(*p, F.col("node_id").alias("label"), F.col("label").alias("_jump"))
-        jumped = salted_join(step, target, p + ["label"], p + ["node_id"], how="left").select(
-            *p,
-            "node_id",
-            F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
-        )
-        jumped = _cut(jumped)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), p + ["node_id"])
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    edges = _cut(edges.select(*p, "src", "dst").dropna(subset=["src", "dst"]).distinct())
+
+    def code(name: str) -> Column:
+        """The id behind its hash, so that codes have a scrambled order and no two ids share one."""
+        return F.struct(F.xxhash64(name).alias("hash"), F.col(name).alias("id"))
+
+    labels = contracted(edges.select(*p, code("src").alias("src"), code("dst").alias("dst")), p)
+    nodes = edges.select(*p, F.explode(F.array("src", "dst")).alias("node_id")).distinct()
+    named = nodes.join(labels.select(*p, F.col("node.id").alias("node_id"), "component.id"), p + ["node_id"], "left")
+    named = _cut(named.select(*p, "node_id", F.coalesce("id", "node_id").alias("label")))
+    lowest = named.groupBy(*p, "label").agg(F.min("node_id").alias("component"))
+    return named.join(lowest, p + ["label"]).select(*p, "node_id", "component")
+
+
+def contracted(edges: DataFrame, part: Sequence[str] = ()) -> DataFrame:
+    """``(part..., node, component)`` for every node of the undirected ``edges (part..., src, dst)`` that
+    has a link to another one; component is one node of each connected component.
+
+    Each round gives every node the smallest id among itself and its neighbours, and replaces the
+    ends of every edge by these ids. Edges whose ends agree vanish. If the order of the ids has nothing
+    to do with the links, a good part of the nodes goes in each round, even along a chain. When no
+    edge is left, the rounds' mappings are followed from the last, which is the smallest, to the
+    first, each in a plan of its own: the driver never holds the broadcasts of more than one round.
+    """
+    p = list(part)
+
+    def tidy(edges: DataFrame) -> DataFrame:
+        ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+        return _cut(edges.filter(F.col("src") != F.col("dst")).select(*p, *ends).distinct())
+
+    edges = tidy(edges)
+    rounds = []
+    while not rounds or not edges.isEmpty():
+        ends = edges.unionByName(edges.select(*p, F.col("dst").alias("src"), F.col("src").alias("dst")))
+        lowest = ends.groupBy(*p, F.col("src").alias("node")).agg(F.min("dst").alias("low"))
+        smallest = _cut(lowest.select(*p, "node", F.least("node", "low").alias("component")))
+        rounds.append(smallest)
+        moved = edges
+        for end in ("src", "dst"):
+            new = smallest.select(*p, F.col("node").alias(end), F.col("component").alias(f"new_{end}"))
+            moved = moved.join(new, [*p, end])
+        edges = tidy(moved.select(*p, F.col("new_src").alias("src"), F.col("new_dst").alias("dst")))
+    labels = rounds.pop()
+    while rounds:
+        step = labels.select(*p, F.col("node").alias("component"), F.col("component").alias("lower"))
+        labels = _cut(rounds.pop().join(step, [*p, "component"], "left").select(
+            *p, "node", F.coalesce("lower", "component").alias("component")
+        ))
+    return labels
 
 
 def unavoidable_nodes(edges: DataFrame, paths: DataFrame) -> DataFrame:
@@ -109,29 +114,21 @@ def hops_to_exit(edges: DataFrame, bounds: DataFrame, part: Sequence[str]) -> Da
     few rounds it takes to switch between lines.
     """
     p = list(part)
-    e = _cut(edges.select(*p, "src", "dst").filter(F.col("src") != F.col("dst")).distinct())
     dist = _cut(
         bounds.groupBy(*p, "node_id").agg(F.min("distance").cast("int").alias("distance"))
     )
+    # A step of no length from every node to itself carries its own distance.
+    steps = edges.select(*p, "src", "dst", F.lit(1).alias("length")).filter("src <> dst").distinct()
+    stay = dist.select(*p, F.col("node_id").alias("src"), F.col("node_id").alias("dst"), F.lit(0).alias("length"))
+    steps = _cut(steps.unionByName(stay))
     while True:
-        via = (
-            salted_join(e, dist.withColumnRenamed("node_id", "dst"), p + ["dst"], p + ["src"])
-            .groupBy(*p, F.col("src").alias("node_id"))
-            .agg((F.min("distance") + 1).alias("_via"))
-        )
-        joined = dist.join(via, p + ["node_id"], "left")
-        better = F.coalesce(F.col("_via") < F.col("distance"), F.lit(False))
+        own = F.when(F.col("length") == 0, F.col("distance"))
         new = _cut(
-            joined.select(
-                *p,
-                "node_id",
-                F.when(better, F.col("_via")).otherwise(F.col("distance")).cast("int").alias(
-                    "distance"
-                ),
-                better.alias("_better"),
-            )
+            steps.join(dist.withColumnRenamed("node_id", "dst"), p + ["dst"])
+            .groupBy(*p, F.col("src").alias("node_id"))
+            .agg(F.min(F.col("distance") + F.col("length")).alias("distance"), F.min(own).alias("before"))
+            .filter("before IS NOT NULL")
         )
-        improved = new.filter(F.col("_better")).limit(1).count()
-        dist = new.drop("_better")
-        if improved == 0:
+        dist = new.drop("before")
+        if new.filter("distance < before").isEmpty():
             return dist

@@ -115,7 +115,7 @@ def link_losses(lines: DataFrame, block_links: int = BLOCK_LINKS, tolerance: flo
         .select(*BLOCK, "blocks", "a", F.explode("nos").alias("b"))
         .groupBy(*BLOCK, "a", "b").agg(F.sum("blocks").cast("double").alias("weight"))
     )
-    pairs = cut_lineage(pairs).toDF(*BLOCK, "a", "b", "weight")  # as columns of their own, not those of the links
+    pairs = cut_lineage(pairs)
     names = [*links.columns, "step", "slope", "turn"]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in links.schema) + ", step double, slope double, turn double"
     pace = 1.0

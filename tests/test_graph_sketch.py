@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlens.operators import graph
 from meterlens.plans import network, readings
+from meterlens.session import cut_lineage
 from tests.landing import lines_of, write_tables
 
 
@@ -167,3 +168,10 @@ def test_backup_routes_and_unprogrammed_devices_do_not_raise_centrality(spark, t
     })
     got = {r.repeater_id: (r.rank, r.cut_off_meters, r.cut_off_readings) for r in network.repeater_centrality(spark, root).collect()}
     assert got == {r1: (1, 2, 3), a: (2, 1, 1), r2: (3, 0, 0)}
+
+
+def test_a_cut_keeps_nothing_that_the_optimizer_knew(spark):
+    """Facts kept from round to round multiply until they fill the driver."""
+    cut = cut_lineage(spark.range(5).filter("id > 1").selectExpr("id", "id AS copy"))
+    assert cut._jdf.queryExecution().analyzed().constraints().isEmpty()
+    assert sorted(cut.collect()) == [(2, 2), (3, 3), (4, 4)]
