@@ -120,3 +120,11 @@ def test_empty_tables_give_empty_results(empty):
     for job in (simhash.near_duplicates, line_dedup.remove_widespread_lines, substring_dedup.remove_repeats,
                 suffix_dedup.remove_repeated_bytes):
         assert job(empty).count() == 0
+
+
+def test_components_of_a_long_chain_are_a_finished_table(spark):
+    """A plan that still joined the mappings of all rounds would broadcast all of them at once."""
+    chain = spark.range(300).selectExpr("id AS src", "id + 1 AS dst")
+    found = connected_components(chain)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.node, r.component) for r in found.collect()} == {(n, 0) for n in range(301)}
