@@ -51,6 +51,20 @@ def test_link_losses_equal_a_plain_solver(spark, block_links):
         assert r.n_lines == sum(tuple(link) in set(zip(n, [*n[1:], None])) for n, _ in lines)
 
 
+def test_links_that_share_routes_are_solved_together(spark):
+    """Many small families behind one concentrator, which together exceed a block."""
+    rows = [
+        ("20251103", "20251103/z/s/f/DC1/ROU00001.CFG", 10 * k + j, [node(100 * k + j), node(100 * k + 50 + j % 2), node(100 * k)], 12.0)
+        for k in range(20) for j in range(1, 7)
+    ]
+    df = spark.createDataFrame(rows, "snapshot string, source_file string, line_no int, nodes array<string>, loss double")
+    steps = links.route_links(df)
+    blocks = links.in_blocks(steps, 12)
+    assert blocks.count() == 20 * 9
+    per_line = steps.join(blocks, links.LINK).groupBy("line_no").agg(F.countDistinct(*links.BLOCK[1:]).alias("n"))
+    assert {r.n for r in per_line.collect()} == {1}
+
+
 def test_only_routes_of_scored_meters_count(spark, tmp_path):
     day = "20251103/z/s/f/DC1"
     routes = [f"{node(1)};{node(2)}", node(3), X.FACTORY_DEFAULT_ID, f"{node(1)};"]
