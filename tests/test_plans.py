@@ -1,8 +1,12 @@
 """Physical plans: built-ins only on the hot path, pruned scans, no forced single partition."""
 
+import re
+
 import pytest
 
-from meterlens.plans import network, reports
+from meterlens.plans import crossfeed, feeds, incremental, network, readings, reports
+from meterlens.sources import landing
+from meterlens.streaming import jobs as streaming
 
 
 def plan_of(df) -> str:
@@ -53,3 +57,18 @@ def test_daily_batch_scans_each_feed_layout_once(spark, small):
     final = plan_of(df).split("== Initial Plan ==")[0]
     # registry, routes (snapshot), routes (flat), current and legacy
     assert final.count("FileScan") == 5
+
+
+def tasks_that_wrote(spark, *folders: str) -> int:
+    files = spark.read.parquet(*folders).select("_metadata.file_name").distinct().collect()
+    return len({r.file_name.split("-")[1] for r in files})
+
+
+@pytest.mark.parametrize("job", [
+    "checkpointed_reading_ingest",
+])
+def test_large_batches_are_dealt_into_more_parts(spark, small, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(streaming, "PART_LINES", 200)
+    getattr(streaming, job)(spark, small, str(tmp_path))
+    seen = sorted(str(p) for p in (tmp_path / "seen").iterdir() if p.name in ("table", "current", "readings"))
+    assert tasks_that_wrote(spark, seen[0]) > 20
