@@ -70,7 +70,8 @@ def load_new_files(
     n_files = pending.count()
     if n_files == 0:
         return 0
-    lines = landing.select_feed(raw.join(pending, "source_file", "left_semi"), "current")
+    parts = landing.parts_of(spark, root, L.CURRENT.table)
+    lines = landing.select_feed(raw.join(pending, "source_file", "left_semi"), "current", parts=parts)
     classified = parse.classify(lines, "current")
     parse.valid(classified).select(*TYPED_COLUMNS).write.mode("errorifexists").partitionBy(
         "snapshot"

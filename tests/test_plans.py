@@ -64,6 +64,12 @@ def tasks_that_wrote(spark, *folders: str) -> int:
     return len({r.file_name.split("-")[1] for r in files})
 
 
+def test_a_large_load_is_dealt_into_more_parts(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "PART_BYTES", 500)
+    incremental.incremental_snapshot_load(spark, small, str(tmp_path))
+    assert tasks_that_wrote(spark, f"{tmp_path}/readings") > 20
+
+
 @pytest.mark.parametrize("job", [
     "checkpointed_reading_ingest",
     "streaming_band_histogram",
