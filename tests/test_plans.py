@@ -59,6 +59,23 @@ def test_daily_batch_scans_each_feed_layout_once(spark, small):
     assert final.count("FileScan") == 5
 
 
+GROWING = {
+    "approx_chatty_meters": readings.approx_chatty_meters,
+}
+
+
+@pytest.mark.parametrize("job", sorted(GROWING))
+def test_larger_tables_are_dealt_into_more_parts(spark, small, monkeypatch, job):
+    """A part then stays as small as before. Nothing else about the lines changes."""
+    usual = GROWING[job](spark, small).collect()
+    monkeypatch.setattr(landing, "PART_BYTES", 500)
+    parts = landing.parts_of(spark, small, "reading_lines")
+    df = GROWING[job](spark, small)
+    assert parts > 20 and sorted(map(str, df.collect())) == sorted(map(str, usual))
+    dealt = re.findall(r"hashpartitioning\(source_file#\d+, line_no#\d+, (\d+)\)", plan_of(df))
+    assert str(parts) in dealt and "8" not in dealt
+
+
 def tasks_that_wrote(spark, *folders: str) -> int:
     files = spark.read.parquet(*folders).select("_metadata.file_name").distinct().collect()
     return len({r.file_name.split("-")[1] for r in files})
