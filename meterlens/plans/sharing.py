@@ -65,7 +65,8 @@ def hidden_line(feed: str, secret: str) -> Column:
 def pseudonymised_table(spark: SparkSession, root: str, table: str, secret: str) -> DataFrame:
     """The valid lines of one landing table, each once, with pseudonyms."""
     feed = TABLES[table]
-    lines = landing.select_feed(landing.read_landing(spark, root, table), feed, FEED_LAYOUTS[feed], with_file_time=True)
+    raw, parts = landing.read_landing(spark, root, table), landing.parts_of(spark, root, table)
+    lines = landing.select_feed(raw, feed, FEED_LAYOUTS[feed], with_file_time=True, parts=parts)
     return parse.valid(parse.classify(lines, feed)).withColumn("line", hidden_line(feed, secret)).select(COLUMNS)
 
 
