@@ -277,8 +277,9 @@ def _snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     for feed in SNAPSHOT_FEEDS:
         spec = L.layout(feed)
         df = landing.read_landing(spark, root, spec.table)
+        lines = df.filter(L.snapshot_match("source_file", feed)).select("source_file", "line_no", "file_time")
         frames.append(
-            df.filter(L.snapshot_match("source_file", feed))
+            landing.by_line(lines, landing.parts_of(spark, root, spec.table))
             .groupBy("source_file")
             .agg(
                 F.max("file_time").alias("file_time"),
