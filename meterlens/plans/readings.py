@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from meterlens.functions import fields as X
 from meterlens.operators import metrics as M
 from meterlens.plans.feeds import conform, valid_feed, with_feeds
+from meterlens.sources import landing
+from meterlens.sources import layout as L
 
 
 def _readings(spark: SparkSession, root: str, with_file_time: bool = False) -> DataFrame:
@@ -61,10 +63,15 @@ def readings_ranked_by_score(spark: SparkSession, root: str) -> DataFrame:
     )
     # Scores have three characters, so at most 1,100 distinct values per snapshot.
     ranked = M.rank_by_value(readings, ["snapshot"], "score", "score_rank", bounded_values=True)
-    return ranked.select(
+    ranked = ranked.select(
         "snapshot", "source_file", "line_no", "meter_id", "score",
         F.col("score_rank").cast("bigint").alias("score_rank"),
-    ).orderBy("score_rank", "meter_id", "source_file", "line_no")
+    )
+    order = ["score_rank", "meter_id", "source_file", "line_no"]
+    parts = landing.parts_of(spark, root, L.CURRENT.table)
+    if landing.exceeds_usual(spark, parts):
+        ranked = ranked.repartitionByRange(parts, *order)
+    return ranked.orderBy(*order)
 
 
 def duplicate_readings(spark: SparkSession, root: str) -> DataFrame:

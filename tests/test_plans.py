@@ -65,6 +65,7 @@ GROWING = {
     "approx_chatty_meters": readings.approx_chatty_meters,
     "approx_score_quantiles": readings.approx_score_quantiles,
     "snapshot_completeness": crossfeed.snapshot_completeness,
+    "readings_ranked_by_score": readings.readings_ranked_by_score,
 }
 
 
@@ -78,6 +79,8 @@ def test_larger_tables_are_dealt_into_more_parts(spark, small, monkeypatch, job)
     assert parts > 20 and sorted(map(str, df.collect())) == sorted(map(str, usual))
     dealt = re.findall(r"hashpartitioning\(source_file#\d+, line_no#\d+, (\d+)\)", plan_of(df))
     assert str(parts) in dealt and "8" not in dealt
+    if job == "readings_ranked_by_score":  # its last step sorts all readings
+        assert re.findall(r"rangepartitioning\(.*, (\d+)\)", plan_of(df).split("== Initial Plan ==")[0]) == [str(parts)]
 
 
 def tasks_that_wrote(spark, *folders: str) -> int:
