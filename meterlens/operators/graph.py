@@ -111,24 +111,24 @@ def hops_to_exit(edges: DataFrame, bounds: DataFrame, part: Sequence[str]) -> Da
     upper bounds that are 0 at exits (for a route, the hops left along one line). Rounds
     relax distance(u) = min(distance(u), 1 + distance(v)) over edges u -> v until no
     distance shrinks; a route of h hops is found in at most h rounds, and usually in the
-    few rounds it takes to switch between lines.
+    few rounds it takes to switch between lines. After the first round only edges into nodes
+    whose distance just shrank matter, so what a round moves and writes shrinks too.
     """
-    p = list(part)
-    dist = _cut(
-        bounds.groupBy(*p, "node_id").agg(F.min("distance").cast("int").alias("distance"))
-    )
-    # A step of no length from every node to itself carries its own distance.
-    steps = edges.select(*p, "src", "dst", F.lit(1).alias("length")).filter("src <> dst").distinct()
-    stay = dist.select(*p, F.col("node_id").alias("src"), F.col("node_id").alias("dst"), F.lit(0).alias("length"))
-    steps = _cut(steps.unionByName(stay))
+    key = [*part, "node_id"]
+    bounds = bounds.dropna(subset=key).groupBy(*key).agg(F.min("distance").cast("int").alias("distance"))
+    known = dist = _cut(bounds)
+    steps = _cut(edges.select(*part, "src", "dst").filter("src <> dst").distinct())
+    shrunk, improved = dist, None
     while True:
-        own = F.when(F.col("length") == 0, F.col("distance"))
-        new = _cut(
-            steps.join(dist.withColumnRenamed("node_id", "dst"), p + ["dst"])
-            .groupBy(*p, F.col("src").alias("node_id"))
-            .agg(F.min(F.col("distance") + F.col("length")).alias("distance"), F.min(own).alias("before"))
-            .filter("before IS NOT NULL")
-        )
-        dist = new.drop("before")
-        if new.filter("distance < before").isEmpty():
+        ways = steps.join(shrunk.withColumnRenamed("node_id", "dst"), [*part, "dst"])
+        # Kept as a table, whose small size lets the join with all nodes do without a shuffle.
+        ways = _cut(ways.groupBy(*part, F.col("src").alias("node_id")).agg((F.min("distance") + 1).alias("shorter")))
+        shrunk = _cut(ways.join(dist, key).filter("shorter < distance").select(*key, F.col("shorter").alias("distance")))
+        if shrunk.isEmpty():
             return dist
+        if improved is not None:
+            shorter = improved.unionByName(shrunk).groupBy(*key).agg(F.min("distance").alias("distance"))
+        improved = shrunk if improved is None else _cut(shorter)
+        dist = known.join(improved.withColumnRenamed("distance", "shorter"), key, "left").select(
+            *key, F.coalesce("shorter", "distance").alias("distance")
+        )

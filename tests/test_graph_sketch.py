@@ -53,6 +53,25 @@ def test_hops_to_exit_on_made_up_routes(spark):
     assert got == {"X": 2, "P1": 1, "P2": 2, "P3": 1, "E1": 0, "E2": 0}
 
 
+def test_rounds_write_only_what_changed(spark, monkeypatch):
+    """A made-up chain whose lengths are found one node a round, among 60 nodes next to the exit."""
+    edges = [("s", f"C{i}", f"C{i - 1}" if i else "E") for i in range(6)] + [("s", f"N{i}", "E") for i in range(60)]
+    bounds = [("s", "E", 0)] + [("s", a, 1 if b == "E" else 99) for _, a, b in edges]
+    written = []
+
+    def kept(df, *name):
+        out = cut_lineage(df, *name)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(graph, "_cut", kept)
+    e = spark.createDataFrame(edges, "snapshot STRING, src STRING, dst STRING")
+    b = spark.createDataFrame(bounds, "snapshot STRING, node_id STRING, distance INT")
+    got = {r.node_id: r.distance for r in graph.hops_to_exit(e, b, ["snapshot"]).collect()}
+    assert got == {"E": 0} | {f"C{i}": i + 1 for i in range(6)} | {f"N{i}": 1 for i in range(60)}
+    assert len(written) > 6 and sum(written) < 4 * len(got)
+
+
 def test_relay_queries_match_brute_force(spark, small):
     lines = [(r.snapshot, list(r.nodes)) for r in network.snapshot_routes(spark, small).select("snapshot", "nodes").collect()]
     edges = [(s, n, n) for s, ns in lines for n in ns] + [(s, a, b) for s, ns in lines for a, b in zip(ns, ns[1:])]
