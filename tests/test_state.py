@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterlens.plans import feeds, incremental
 from meterlens.streaming import jobs as streaming
 from meterlens.streaming import merges
+from meterlens.streaming.tables import KeyedTable
 from tests.compare import normalise
 from tests.landing import TABLES, write_tables
 
@@ -47,6 +48,21 @@ def test_lines_that_land_late_or_again_count_once(spark, small, tmp_path, job):
     assert got == normalise(run(spark, small, str(tmp_path / "at-once")).collect())
 
 
+def test_new_parts_of_a_keyed_table_are_merged_once(spark, tmp_path):
+    calls = []
+
+    def merge(rows):
+        calls.append(1)
+        return rows.groupBy("day", "key").agg(F.sum("n").alias("n"))
+
+    rows = lambda *r: spark.createDataFrame(r, "day string, key string, n long")
+    table = KeyedTable(spark, str(tmp_path), rows().schema, merge, "day")
+    table.upsert(rows(("a", "x", 1), ("a", "x", 2), ("a", "y", 5)), 0)
+    assert len(calls) == 1
+    table.upsert(rows(("a", "x", 4), ("b", "x", 3), ("b", "x", 3)), 1)
+    assert sorted(map(tuple, table.read().collect())) == [("a", "x", 7), ("a", "y", 5), ("b", "x", 6)]
+
+
 def test_incremental_load_is_the_same_for_any_run_size(spark, small, tmp_path):
     full = normalise(feeds.current_reading_parse(spark, small).collect())
     a = incremental.incremental_snapshot_load(spark, small, str(tmp_path / "a"), files_per_run=5)
