@@ -109,3 +109,19 @@ def test_large_batches_are_dealt_into_more_parts(spark, small, tmp_path, monkeyp
     getattr(streaming, job)(spark, small, str(tmp_path))
     seen = sorted(str(p) for p in (tmp_path / "seen").iterdir() if p.name in ("table", "current", "readings"))
     assert tasks_that_wrote(spark, seen[0]) > 20
+
+
+@pytest.mark.parametrize("job", [
+    "streaming_band_histogram",
+])
+def test_batches_are_dealt_as_they_are_read(spark, small, tmp_path, monkeypatch, job):
+    plans, new_lines = [], streaming._new_lines
+
+    def watched(*args):
+        new = new_lines(*args)
+        plans.append(plan_of(new))
+        return new
+
+    monkeypatch.setattr(streaming, "_new_lines", watched)
+    getattr(streaming, job)(spark, small, str(tmp_path))
+    assert plans and all("REPARTITION_BY_COL" in plan and "SortAggregate" not in plan for plan in plans)
