@@ -111,6 +111,15 @@ def test_large_batches_are_dealt_into_more_parts(spark, small, tmp_path, monkeyp
     assert tasks_that_wrote(spark, seen[0]) > 20
 
 
+@pytest.mark.parametrize("job", [
+    "current_band_report",
+])
+def test_lines_are_dealt_as_they_are_read(spark, small, job):
+    """If the scan sorted its lines first, a task would hold all that it reads of a file."""
+    dealt = re.findall(r"hashpartitioning\(source_file#\d+, line_no#\d+, \d+\), (\w+)", plan_of(GROWING[job](spark, small)))
+    assert set(dealt) == {"REPARTITION_BY_COL"}
+
+
 @pytest.mark.parametrize("job", [
     "streaming_band_histogram",
     "streaming_late_reading_quarantine",
