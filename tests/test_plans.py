@@ -116,6 +116,7 @@ def test_large_batches_are_dealt_into_more_parts(spark, small, tmp_path, monkeyp
     "approx_chatty_meters",
     "approx_score_quantiles",
     "chatty_meters",
+    "unified_readings",
 ])
 def test_lines_are_dealt_as_they_are_read(spark, small, job):
     """If the scan sorted its lines first, a task would hold all that it reads of a file."""
