@@ -55,22 +55,22 @@ def landing_rows(spark: SparkSession, root: str, feed: str, snapshot: str = "*",
     Only ``line_end`` ends a line; all else, a lone carriage return too, is text. Large files are
     read in blocks by many tasks. Each block's lines are counted, and the lines of a file's earlier
     blocks come first. The lines are kept in the checkpoint folder meanwhile, because a second scan
-    could cut the files into other blocks. Spark skips files whose name starts with ``_`` or ``.``.
+    could cut the files into other blocks. What holds for a whole block, such as its file's name, is
+    worked out once for it. Spark skips files whose name starts with ``_`` or ``.``.
     """
     spec = L.layout(feed)
-    scans = [(L.snapshot_glob(root, feed, snapshot), _SNAPSHOT_TAIL)] if spec.snapshot_glob else []
-    scans += [(L.flat_glob(root, feed), _FLAT_TAIL)] if spec.flat_glob else []
-    # a path is given in URI form, where only % starts an escape
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    scans = [(L.snapshot_glob(root, feed, snapshot), L.SNAPSHOT_DEPTH + 2)] if spec.snapshot_glob else []
+    scans += [(L.flat_glob(root, feed), 2)] if spec.flat_glob else []
     frames = [
         spark.read.option("lineSep", line_end).text(glob).select(
-            F.regexp_extract(path, tail, 1).alias("source_file"),
+            F.col("_metadata.file_path").alias("path"),
+            F.lit(depth).alias("depth"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
             F.col("value").alias("line"),
             F.col("_metadata.file_modification_time").alias("file_time"),
         )
-        for glob, tail in scans
+        for glob, depth in scans
         if _exists(spark, glob)
     ]
     if not frames:
@@ -78,11 +78,14 @@ def landing_rows(spark: SparkSession, root: str, feed: str, snapshot: str = "*",
     folder = job_folder(spark, f"landing/{feed}")
     reduce(DataFrame.unionByName, frames).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = rows.groupBy("source_file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).select(
-        "source_file", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # a path is given in URI form, where only % starts an escape
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    blocks = rows.groupBy("path", "block", "depth").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "path", "block", F.call_function("substring_index", path, F.lit("/"), -F.col("depth")).alias("source_file"),
+        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"),
     )
-    return rows.join(blocks, ["source_file", "block"]).select(
+    return rows.join(blocks, ["path", "block"]).select(
         "source_file", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line", "file_time"
     )
 

@@ -124,3 +124,12 @@ def test_one_day_of_landed_tables_is_read_alone(spark, tmp_path):
     assert [r.line for r in lines.collect()] == ["MTR0020180128"]
     assert "PartitionFilters: [isnotnull(day" in lines._jdf.queryExecution().executedPlan().toString()
     assert len(lines.inputFiles()) == 2  # what the table holds; the filter above picks one of them
+
+
+def test_file_names_are_worked_out_once_for_each_block(spark, tmp_path):
+    """Not for each line: the stored lines carry the path as it was given."""
+    os.makedirs(tmp_path / "feeds" / "ROU")
+    (tmp_path / "feeds" / "ROU" / "a+b %41.CFG").write_text("one\ntwo\n")
+    rows = text.landing_rows(spark, str(tmp_path / "feeds"), "routes")
+    assert sorted((r.source_file, r.line_no, r.line) for r in rows.collect()) == [("ROU/a+b %41.CFG", 1, "one"), ("ROU/a+b %41.CFG", 2, "two")]
+    assert "source_file:string" not in rows._jdf.queryExecution().executedPlan().toString()
